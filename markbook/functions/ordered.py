@@ -30,6 +30,7 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 ROWS_PER_BUCKET_CONF = "markbook.scan.rowsPerBucket"
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
@@ -98,8 +99,12 @@ def _bucket_total(op: str, value: Column, order: Column, reverse: bool) -> Colum
     return F.min_by(value, keyed) if reverse else F.max_by(value, keyed)
 
 
-def _combine(op: str, carry: Column, local: Column) -> Column:
+def _combine(op: str, carry: Column, local: Column, dtype=None) -> Column:
     if op == "sum":
+        if isinstance(dtype, DecimalType):
+            # Keep the full scale: two 37-digit operands add without rounding.
+            wide = DecimalType(37, dtype.scale)
+            return F.coalesce(carry, F.lit(0)).cast(wide) + F.coalesce(local, F.lit(0)).cast(wide)
         return F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0))
     if op == "max":
         return F.greatest(carry, local)
@@ -152,7 +157,8 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
 
     joined = local.join(carry, on=[*keys, b], how="left")
     for i, (name, v, op) in enumerate(values):
-        joined = joined.withColumn(name, _combine(op, F.col(f"_scan_c{i}"), F.col(f"_scan_l{i}")))
+        dtype = staged.schema[f"_scan_v{i}"].dataType
+        joined = joined.withColumn(name, _combine(op, F.col(f"_scan_c{i}"), F.col(f"_scan_l{i}"), dtype))
     drop = [b] + [f"_scan_{p}{i}" for i in range(len(values)) for p in "vlc"]
     return joined.drop(*drop)
 

@@ -6,7 +6,11 @@
 * :func:`portfolio_running_totals` is aggregation with retraction: each
   changelog row's contribution minus the previous contribution of the same
   position key is a delta, and the totals are a running sum of deltas per
-  entity. Both steps are skew-safe ordered scans.
+  entity. Both steps are skew-safe ordered scans. Contributions are
+  ``DECIMAL(36, 9)`` so that deltas and their sums stay within 38 digits
+  without losing scale: the sums telescope exactly, so an entity whose
+  positions were all removed returns to exactly zero and the result does not
+  depend on the order in which partial sums are combined.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from markbook.functions.expressions import exposure_columns
 from markbook.functions.ordered import Buckets, scan
 
 MEASURES = ("pnl", "gmv", "lmv", "smv")
+EXACT = "decimal(36,9)"
 
 
 def open_portfolios(openings: DataFrame) -> DataFrame:
@@ -53,17 +58,19 @@ def contributions(changes: DataFrame) -> DataFrame:
 def portfolio_running_totals(changes: DataFrame, buckets: Buckets) -> DataFrame:
     """One row per entity and changelog ``seq`` with the totals after it."""
     c = contributions(changes)
+    c = c.select("seq", "legal_entity_id", "sec_id", "event_time",
+                 *[F.col(m).cast(EXACT).alias(m) for m in MEASURES])
     keyed = scan(c, ["legal_entity_id", "sec_id"], "seq",
                  [(f"_prev_{m}", m, "last") for m in MEASURES], buckets)
     deltas = keyed.select("legal_entity_id", "seq", "event_time",
-                          *[(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0.0))).alias(m)
+                          *[(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0).cast(EXACT))).alias(m)
                             for m in MEASURES])
     per_seq = deltas.groupBy("legal_entity_id", "seq").agg(
         F.first("event_time").alias("event_time"), *[F.sum(m).alias(m) for m in MEASURES])
     running = scan(per_seq, ["legal_entity_id"], "seq",
                    [(f"_run_{m}", m, "sum") for m in MEASURES], buckets, inclusive=True)
     return running.select("legal_entity_id", "seq", "event_time",
-                          *[(F.col(f"_run_{m}") + F.lit(0.0)).alias(m) for m in MEASURES])
+                          *[(F.col(f"_run_{m}").cast("double") + F.lit(0.0)).alias(m) for m in MEASURES])
 
 
 def last_running_totals(running: DataFrame) -> DataFrame:
@@ -146,13 +153,13 @@ def totals_reconciliation(book: DataFrame, running: DataFrame) -> DataFrame:
     return joined.withColumn("matches", matches)
 
 
-def security_exposure(values: DataFrame) -> DataFrame:
-    """Holdings of each security across entities."""
-    return values.groupBy("sec_id").agg(
+def security_exposure(values: DataFrame, prices: DataFrame) -> DataFrame:
+    """Holdings of each security across entities, with its current price."""
+    held = values.groupBy("sec_id").agg(
         F.count("*").alias("holders"), F.sum("quantity").alias("net_quantity"),
         F.sum("gmv").alias("gross_quantity"), F.sum("lmv").alias("long_quantity"),
-        F.sum("smv").alias("short_quantity"), F.sum("pnl").alias("market_value"),
-        F.first("price", ignorenulls=True).alias("price"))
+        F.sum("smv").alias("short_quantity"), F.sum("pnl").alias("market_value"))
+    return held.join(prices.select("sec_id", "price"), "sec_id", "left")
 
 
 def entity_currency_exposure(values: DataFrame) -> DataFrame:

@@ -9,16 +9,26 @@
     changelog -> running totals;  live book x latest price -> totals
 
 Every attribute is a lazy DataFrame; Catalyst sees each job as one plan and
-reuses identical exchanges inside it. When the log is large (more than one
-``seq`` bucket), the changelog is checkpointed to the shared checkpoint
-folder so that downstream jobs and retries after a lost executor start from
-stored files instead of the whole lineage.
+reuses identical exchanges inside it. Two stages are stored instead:
+
+* the delete cascade, a small result (one row per tombstoned version) that
+  feeds the tombstones, the version lifetimes, the live book and the delete
+  report. Storing it keeps those plans shallow; without it, the lifting joins
+  appear several times in one plan, and PySpark 4.1 was seen to reuse an
+  exchange between copies that are not equivalent, dropping rows;
+* the changelog, when the log is large (more than one ``seq`` bucket), so
+  that downstream jobs and retries after a lost executor start from stored
+  files instead of the whole lineage.
+
+Stored stages go to the session's shared checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,9 +67,18 @@ class Pipeline:
         mode = self.spark.conf.get(MATERIALIZE_CONF, "auto")
         if mode == "never" or (mode == "auto" and self.buckets.single):
             return df
+        return self._store(df)
+
+    def _store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and continue from the stored result."""
         sc = self.spark.sparkContext
         if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(checkpoint_root(self.spark))
+            try:
+                sc.setCheckpointDir(checkpoint_root(self.spark))
+            except RuntimeError:
+                stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+                stored.count()
+                return stored
         return df.checkpoint(eager=True)
 
     # -- load gate ---------------------------------------------------------
@@ -108,7 +127,7 @@ class Pipeline:
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return book.cascade_deletes(self.versions, self.log.deletes, self.buckets)
+        return self._store(book.cascade_deletes(self.versions, self.log.deletes, self.buckets))
 
     @cached_property
     def tombstones(self) -> DataFrame:

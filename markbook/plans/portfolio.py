@@ -79,9 +79,7 @@ def totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
 def security_exposure(spark: SparkSession, path: str) -> DataFrame:
     """Holdings of each security across all entities."""
     p = Pipeline.load(spark, path)
-    values = p.position_values
-    out = portfolio.security_exposure(values.drop("price"))
-    return out.drop("price").join(p.latest_prices.select("sec_id", "price"), "sec_id", "left")
+    return portfolio.security_exposure(p.position_values, p.latest_prices)
 
 
 def entity_currency_exposure(spark: SparkSession, path: str) -> DataFrame:

@@ -102,15 +102,15 @@ totals AS (
   GROUP BY e.legal_entity_id),
 contrib AS (
   SELECT seq, legal_entity_id, sec_id, event_time,
-         CASE WHEN is_deleted THEN 0.0 ELSE pnl END AS pnl,
-         CASE WHEN is_deleted THEN 0.0 ELSE abs(quantity) END AS gmv,
-         CASE WHEN is_deleted OR quantity <= 0 THEN 0.0 ELSE quantity END AS lmv,
-         CASE WHEN is_deleted OR quantity > 0 THEN 0.0 ELSE quantity END AS smv
+         CAST(CASE WHEN is_deleted THEN 0.0 ELSE pnl END AS DECIMAL(38, 9)) AS pnl,
+         CAST(CASE WHEN is_deleted THEN 0.0 ELSE abs(quantity) END AS DECIMAL(38, 9)) AS gmv,
+         CAST(CASE WHEN is_deleted OR quantity <= 0 THEN 0.0 ELSE quantity END AS DECIMAL(38, 9)) AS lmv,
+         CAST(CASE WHEN is_deleted OR quantity > 0 THEN 0.0 ELSE quantity END AS DECIMAL(38, 9)) AS smv
   FROM changes),
 deltas AS (
   SELECT legal_entity_id, seq, event_time,
-         pnl - COALESCE(LAG(pnl) OVER k, 0.0) AS pnl, gmv - COALESCE(LAG(gmv) OVER k, 0.0) AS gmv,
-         lmv - COALESCE(LAG(lmv) OVER k, 0.0) AS lmv, smv - COALESCE(LAG(smv) OVER k, 0.0) AS smv
+         pnl - COALESCE(LAG(pnl) OVER k, 0) AS pnl, gmv - COALESCE(LAG(gmv) OVER k, 0) AS gmv,
+         lmv - COALESCE(LAG(lmv) OVER k, 0) AS lmv, smv - COALESCE(LAG(smv) OVER k, 0) AS smv
   FROM contrib WINDOW k AS (PARTITION BY legal_entity_id, sec_id ORDER BY seq)),
 per_seq AS (
   SELECT legal_entity_id, seq, MIN(event_time) AS event_time, SUM(pnl) AS pnl, SUM(gmv) AS gmv,
@@ -118,7 +118,8 @@ per_seq AS (
   FROM deltas GROUP BY legal_entity_id, seq),
 running AS (
   SELECT legal_entity_id, seq, event_time,
-         SUM(pnl) OVER e AS pnl, SUM(gmv) OVER e AS gmv, SUM(lmv) OVER e AS lmv, SUM(smv) OVER e AS smv
+         CAST(SUM(pnl) OVER e AS DOUBLE) AS pnl, CAST(SUM(gmv) OVER e AS DOUBLE) AS gmv,
+         CAST(SUM(lmv) OVER e AS DOUBLE) AS lmv, CAST(SUM(smv) OVER e AS DOUBLE) AS smv
   FROM per_seq WINDOW e AS (PARTITION BY legal_entity_id ORDER BY seq))
 """
 
