@@ -159,8 +159,8 @@ def scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str,
     for i, (name, v, op) in enumerate(values):
         dtype = staged.schema[f"_scan_v{i}"].dataType
         joined = joined.withColumn(name, _combine(op, F.col(f"_scan_c{i}"), F.col(f"_scan_l{i}"), dtype))
-    drop = [b] + [f"_scan_{p}{i}" for i in range(len(values)) for p in "vlc"]
-    return joined.drop(*drop)
+    names = [name for name, _, _ in values]
+    return joined.select(*[c for c in df.columns if c not in names], *names)
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: str, out: str,
