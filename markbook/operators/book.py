@@ -8,8 +8,8 @@
   entity inside the version's lifetime whose time is strictly later. Most
   versions fall to the very next delete, which one as-of scan finds. The rest
   (a version that survived a late delete) walk forward through the entity's
-  deletes by binary lifting over a sparse table of running maxima: a fixed
-  number of equi-joins, ``log2`` of the largest delete count of an entity,
+  deletes over aligned blocks of latest delete times: a fixed number of
+  equi-joins, about twice ``log2`` of the largest delete count of an entity,
   and no pairwise comparison of versions with deletes.
 """
 
@@ -85,40 +85,65 @@ def _lift_to_later_delete(survivors: DataFrame, indexed: DataFrame) -> DataFrame
     """For versions that survived their first delete, find the first later
     delete of the entity with a strictly later time, within the lifetime.
 
-    Sparse table: ``mx[k][i]`` is the largest delete time among the entity's
-    deletes ``i .. i + 2^k - 1``. Starting just after the survived delete, a
-    block whose maximum is not later than the version's time cannot hold the
-    answer and is skipped whole; trying blocks from the largest level down
-    lands on the first qualifying delete.
+    The entity's deletes, numbered ``0 .. n-1`` by arrival, are covered by
+    aligned blocks: block ``b`` of level ``k`` spans ``b * 2^k .. (b+1) * 2^k - 1``
+    and carries its latest delete time (one aggregate per level, computed
+    independently). From the start position the walk climbs: whenever the
+    position starts an odd block of the current level, that block is checked
+    and skipped whole if no time in it is later than the version's. At the
+    first block that does hold a later time, the walk descends, taking the
+    left child whenever it holds one. That is ``2 * log2(n) + 1`` equi-joins
+    against a table of about ``2n`` rows per entity, and no pairwise
+    comparison of versions with deletes.
     """
     most = indexed.groupBy("legal_entity_id").count().agg(F.max("count")).first()[0] or 0
+    out_cols = [F.col("seq").alias("version_seq"), "legal_entity_id", "sec_id", "deleted_seq", "delete_time"]
     if most <= 1:
-        return survivors.limit(0).select(
-            F.col("seq").alias("version_seq"), "legal_entity_id", "sec_id",
-            F.col("first_dseq").alias("deleted_seq"), F.col("first_dtime").alias("delete_time"))
-    levels = max(1, math.ceil(math.log2(most)))
-    tables = [indexed.select("legal_entity_id", F.col("_didx").alias("_i"), F.col("event_time").alias("_mx"))]
-    for k in range(1, levels + 1):
-        prev = tables[-1]
-        step = 2 ** (k - 1)
-        shifted = prev.select("legal_entity_id", (F.col("_i") - F.lit(step)).alias("_i"),
-                              F.col("_mx").alias("_mx2"))
-        tables.append(prev.join(shifted, ["legal_entity_id", "_i"], "left")
-                      .select("legal_entity_id", "_i", F.greatest("_mx", "_mx2").alias("_mx")))
-    walk = survivors.withColumn("_pos", F.col("first_didx") + F.lit(1))
-    for k in range(levels, -1, -1):
-        table = tables[k].withColumnRenamed("_i", "_pos")
-        walk = (walk.join(table, ["legal_entity_id", "_pos"], "left")
-                .withColumn("_pos", F.when(F.col("_mx").isNotNull() & (F.col("_mx") <= F.col("event_time")),
-                                           F.col("_pos") + F.lit(2 ** k)).otherwise(F.col("_pos")))
-                .drop("_mx"))
-    target = indexed.select("legal_entity_id", F.col("_didx").alias("_pos"),
-                            F.col("seq").alias("deleted_seq"), F.col("event_time").alias("delete_time"))
-    found = walk.join(target, ["legal_entity_id", "_pos"], "inner")
-    ok = (F.col("delete_time") > F.col("event_time")) & (
-        F.col("next_seq").isNull() | (F.col("deleted_seq") < F.col("next_seq")))
-    return found.filter(ok).select(F.col("seq").alias("version_seq"), "legal_entity_id", "sec_id",
-                                   "deleted_seq", "delete_time")
+        return (survivors.limit(0).withColumn("deleted_seq", F.col("first_dseq"))
+                .withColumn("delete_time", F.col("first_dtime")).select(*out_cols))
+    top = max(1, math.ceil(math.log2(most)))
+    zero_based = indexed.withColumn("_i", F.col("_didx") - F.lit(1))
+    blocks = None
+    for k in range(top + 1):
+        level = (zero_based.groupBy("legal_entity_id", F.shiftright("_i", k).alias("_blk"))
+                 .agg(F.max("event_time").alias("_mx")).withColumn("_lvl", F.lit(k)))
+        blocks = level if blocks is None else blocks.unionByName(level)
+
+    def block_max(df: DataFrame, k: int, blk) -> DataFrame:
+        lvl = blocks.filter(F.col("_lvl") == k).select("legal_entity_id", F.col("_blk").alias("_probe"),
+                                                       F.col("_mx").alias("_m"))
+        return df.withColumn("_probe", blk).join(lvl, ["legal_entity_id", "_probe"], "left")
+
+    x = F.col("event_time")
+    keep = [c for c in survivors.columns]
+    # first_didx is 1-based, so it is the 0-based index of the delete after it.
+    walk = survivors.select(*keep, F.col("first_didx").alias("_pos"), F.lit(None).cast("int").alias("_flvl"),
+                            F.lit(None).cast("long").alias("_fblk"))
+    for k in range(top + 1):
+        walk = block_max(walk, k, F.shiftright(F.col("_pos"), k))
+        odd = (F.shiftright(F.col("_pos"), k) % 2 == 1) | F.lit(k == top)
+        check = F.col("_flvl").isNull() & odd
+        hit = check & F.col("_m").isNotNull() & (F.col("_m") > x)
+        walk = walk.select(
+            *keep,
+            F.when(check & ~hit, F.col("_pos") + F.lit(2 ** k)).otherwise(F.col("_pos")).alias("_pos"),
+            F.when(hit, F.lit(k)).otherwise(F.col("_flvl")).alias("_flvl"),
+            F.when(hit, F.col("_probe")).otherwise(F.col("_fblk")).alias("_fblk"))
+    walk = walk.filter(F.col("_flvl").isNotNull())
+    for k in range(top - 1, -1, -1):
+        walk = block_max(walk, k, F.col("_fblk") * F.lit(2))
+        down = F.col("_flvl") > F.lit(k)
+        go_left = F.col("_m").isNotNull() & (F.col("_m") > x)
+        walk = walk.select(
+            *keep, "_pos",
+            F.when(down, F.lit(k)).otherwise(F.col("_flvl")).alias("_flvl"),
+            F.when(down, F.when(go_left, F.col("_probe")).otherwise(F.col("_probe") + F.lit(1)))
+            .otherwise(F.col("_fblk")).alias("_fblk"))
+    target = zero_based.select("legal_entity_id", F.col("_i").alias("_fblk"),
+                               F.col("seq").alias("deleted_seq"), F.col("event_time").alias("delete_time"))
+    found = walk.join(target, ["legal_entity_id", "_fblk"], "inner")
+    ok = (F.col("delete_time") > x) & (F.col("next_seq").isNull() | (F.col("deleted_seq") < F.col("next_seq")))
+    return found.filter(ok).select(*out_cols)
 
 
 def retire_positions(versions: DataFrame, cascade: DataFrame) -> DataFrame:

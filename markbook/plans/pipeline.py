@@ -61,7 +61,7 @@ class Pipeline:
         if self._buckets is not None:
             return self._buckets
         lg = self.log
-        return plan_buckets([lg.ticks, lg.positions, lg.deletes, lg.openings, lg.messages])
+        return plan_buckets(lg.landed or [lg.ticks, lg.positions, lg.deletes, lg.openings, lg.messages])
 
     def _materialize(self, df: DataFrame) -> DataFrame:
         mode = self.spark.conf.get(MATERIALIZE_CONF, "auto")

@@ -40,24 +40,27 @@ def read_events(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 @dataclass
 class EventLog:
-    """The five event tables of one landed log, each with one row per event."""
+    """The five event tables of one landed log, each with one row per event.
+
+    ``landed`` keeps the tables as read (before collapsing re-deliveries);
+    sizing decisions use it because it needs no shuffle.
+    """
 
     ticks: DataFrame
     positions: DataFrame
     deletes: DataFrame
     openings: DataFrame
     messages: DataFrame
+    landed: tuple[DataFrame, ...] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "EventLog":
-        return cls(ticks=read_events(spark, path, "price_ticks"),
-                   positions=read_events(spark, path, "position_events"),
-                   deletes=read_events(spark, path, "delete_events"),
-                   openings=read_events(spark, path, "portfolio_openings"),
-                   messages=read_events(spark, path, "load_messages"))
+        raw = tuple(read_table(spark, path, name) for name in EVENT_TABLES)
+        return cls(*(distinct_events(df) for df in raw), landed=raw)
 
     def upto(self, max_seq: int) -> "EventLog":
         """The log as it stood after the arrival ``max_seq``."""
         cut = F.col("seq") <= F.lit(max_seq)
         return EventLog(*(f.filter(cut) for f in
-                          (self.ticks, self.positions, self.deletes, self.openings, self.messages)))
+                          (self.ticks, self.positions, self.deletes, self.openings, self.messages)),
+                        landed=tuple(f.filter(cut) for f in self.landed))

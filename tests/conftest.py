@@ -21,8 +21,8 @@ def spark():
              "spark.driver.memory": "8g"}
     s = build_session("markbook-tests", master="local[8]", extra=extra)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="markbook-ckpt-"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="markbook-ckpt-"))
     yield s
 
 
