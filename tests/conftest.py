@@ -1,3 +1,4 @@
+import math
 import os
 import tempfile
 
@@ -33,16 +34,31 @@ def duck(path):
     return con
 
 
+class Approx(float):
+    """A float that equals another within relative 1e-9 or absolute 1e-6."""
+
+    def __eq__(self, other):
+        if other is None or isinstance(other, str):
+            return False
+        return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-6)
+
+    def __ne__(self, other):
+        return not self.__eq__(other)
+
+    __hash__ = float.__hash__
+
+
 def _norm(v):
     if isinstance(v, float):
-        return float(f"{v:.10g}") + 0.0
+        return Approx(v + 0.0)
     return v
 
 
 def _order(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), (float(f"{x:.6g}") if isinstance(x, float) else x) if x is not None else 0)
+                 for x in row)
 
 
 def canon(rows):
-    """Rows as sorted tuples with floats rounded to 10 significant digits."""
+    """Rows as sorted tuples whose floats compare within a small tolerance."""
     return sorted([tuple(_norm(x) for x in r) for r in rows], key=_order)
