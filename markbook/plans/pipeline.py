@@ -20,8 +20,8 @@ reuses identical exchanges inside it. Two stages are stored instead:
   that downstream jobs and retries after a lost executor start from stored
   files instead of the whole lineage.
 
-Stored stages go to the session's shared checkpoint folder
-(``spark.checkpoint.dir``).
+Stored stages are written as Parquet to a fresh folder under the session's
+shared checkpoint folder (``spark.checkpoint.dir``) and read back.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions.ordered import Buckets, plan_buckets
 from markbook.operators import book, gate, portfolio, prices, valuation
-from markbook.session import checkpoint_root
+from markbook.session import scratch_path
 from markbook.sources.messages import decode_load_messages
 from markbook.sources.tables import EventLog
 
@@ -67,19 +67,20 @@ class Pipeline:
         mode = self.spark.conf.get(MATERIALIZE_CONF, "auto")
         if mode == "never" or (mode == "auto" and self.buckets.single):
             return df
-        return self._store(df)
-
-    def _store(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and continue from the stored result."""
-        sc = self.spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            try:
-                sc.setCheckpointDir(checkpoint_root(self.spark))
-            except RuntimeError:
-                stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-                stored.count()
-                return stored
-        return df.checkpoint(eager=True)
+        return self._store(df, "changes")
+
+    def _store(self, df: DataFrame, name: str = "stage") -> DataFrame:
+        """Compute ``df`` once, write it under the shared checkpoint folder and
+        continue from the written files (a plain ``checkpoint()`` would compute
+        an uncached frame twice: once for the job, once for the files)."""
+        try:
+            target = scratch_path(self.spark, name)
+        except RuntimeError:
+            stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+            stored.count()
+            return stored
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
 
     # -- load gate ---------------------------------------------------------
     @cached_property
@@ -127,7 +128,7 @@ class Pipeline:
 
     @cached_property
     def cascade(self) -> DataFrame:
-        return self._store(book.cascade_deletes(self.versions, self.log.deletes, self.buckets))
+        return self._store(book.cascade_deletes(self.versions, self.log.deletes, self.buckets), "cascade")
 
     @cached_property
     def tombstones(self) -> DataFrame:
