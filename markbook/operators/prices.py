@@ -47,16 +47,28 @@ def price_table_divergence(passed: DataFrame) -> DataFrame:
                     F.col("n.event_time").alias("newest_time")))
 
 
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def window_start(ts: Column | str, seconds: int) -> Column:
-    """Start of the ``seconds``-long window holding ``ts``, aligned from midnight."""
+    """Start of the ``seconds``-long window holding ``ts``, aligned from midnight.
+
+    Computed on the wall-clock value with no time zone involved, so the result
+    is the same in every session time zone.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
     width = int(seconds * 1_000_000)
-    start = F.floor(_micros(col) / F.lit(width)) * F.lit(width)
-    return F.timestamp_micros(start.cast("long")).cast("timestamp_ntz")
+    start = F.floor(wall_clock_micros(col) / F.lit(width)) * F.lit(width)
+    return F.timestamp_add("MICROSECOND", start.cast("long"), F.expr(EPOCH))
+
+
+def wall_clock_micros(col: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, read from
+    its date and time fields (no session time zone is applied)."""
+    return (F.unix_date(F.to_date(col)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(col).cast("long") * F.lit(3_600_000_000)
+            + F.minute(col).cast("long") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("long"))
 
 
 def tick_rate(ticks: DataFrame, seconds: int = 1) -> DataFrame:

@@ -60,3 +60,16 @@ def test_non_object_message_fails(spark):
     raw = spark.createDataFrame([(1, LANDED, "[1, 2]")], "seq bigint, event_time timestamp_ntz, value string")
     with pytest.raises(PySparkException):
         decode_load_messages(raw).collect()
+
+
+def test_windows_ignore_session_time_zone(spark):
+    """A wall time inside a daylight-saving gap keeps its own second and hour."""
+    from markbook.operators.prices import window_start
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 15, 500000),)], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = df.select(window_start("ts", 1).alias("s"), window_start("ts", 3600).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.s == dt.datetime(2026, 3, 8, 2, 30, 15) and row.h == dt.datetime(2026, 3, 8, 2, 0)
