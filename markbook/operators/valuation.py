@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns, market_value
-from markbook.functions.ordered import Buckets, scan
+from markbook.functions.ordered import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, Buckets, scan
 
 MAX_SEQ = 9_223_372_036_854_775_807
 CHANGELOG_COLUMNS = ("seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
@@ -53,7 +53,7 @@ def hot_security_buckets(accepted_ticks: DataFrame, buckets: Buckets) -> DataFra
     if buckets.single:
         return None
     spark = accepted_ticks.sparkSession
-    rows = int(spark.conf.get("markbook.scan.rowsPerBucket", "4000000"))
+    rows = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
     hot = (accepted_ticks.groupBy("sec_id").count().filter(F.col("count") > F.lit(rows))
            .select("sec_id", F.lit(True).alias("_hot")))
     return hot

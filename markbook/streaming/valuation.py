@@ -17,7 +17,7 @@ Each micro-batch is applied by :func:`apply_batch` with ``foreachBatch``:
   continues from the last committed batch without loss or double counting.
 
 State is bounded by the number of tasks, securities, entities and live
-keys; it never expires, as the contract of the book requires.
+keys; it never expires, because a position stays valid until replaced or deleted.
 """
 
 from __future__ import annotations
@@ -136,9 +136,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: StateStore, batch_
 
     # Staleness: the last accepted tick of a security is the newest passed one.
     carried = st["last_ticks"].withColumn("_new", F.lit(False))
-    judged = prices.mark_stale(carried.unionByName(passed.withColumn("_new", F.lit(True))), SINGLE)
-    accepted = judged.filter("_new AND NOT stale").drop("_new", "stale")
-    accepted_all = judged.filter("NOT stale").drop("_new", "stale")
+    seen_ticks = prices.mark_stale(carried.unionByName(passed.withColumn("_new", F.lit(True))), SINGLE)
+    accepted = seen_ticks.filter("_new AND NOT stale").drop("_new", "stale")
+    accepted_all = seen_ticks.filter("NOT stale").drop("_new", "stale")
 
     # Book: cutoffs from each entity's last delete, versions continue the live ones.
     cut_deletes = st["last_deletes"].unionByName(deletes)
