@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +40,18 @@ def configure(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and materialised intermediates.
+    """The shared folder for checkpoints and stored intermediate tables.
 
-    It comes from ``spark.checkpoint.dir`` as the cluster sets it. A job never
-    falls back to a machine-local folder: an unset value is an error, and tests
-    set their own folder explicitly.
+    It comes from ``spark.checkpoint.dir`` as the cluster sets it. A cluster
+    without that setting is an error, because its machines don't see each
+    other's folders. A local session without it gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="markbook-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root
 
 
