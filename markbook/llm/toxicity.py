@@ -28,7 +28,8 @@ EXAMPLES = 10_000      # about so many labelled rows are learned from
 NEIGHBOURS = 15
 BLOCK = 64
 PREFIXES = range(4, 9)
-MIN_DOCUMENTS = 4      # a term must mark so many toxic examples
+MIN_DOCUMENTS = 4      # a term must occur in so many toxic examples
+SURPRISE = 3.0
 PRIOR_WEIGHT = 0.2
 CACHED_WORDS = 300_000
 _EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum())
@@ -91,8 +92,9 @@ class ExampleIndex:
 
 
 def build_index(examples: Iterable[tuple[int, str, int]]) -> ExampleIndex:
-    """Index labelled texts (doc_id, text, toxic 0 or 1)."""
-    rows = sorted((int(i), text or "", int(toxic)) for i, text, toxic in examples)
+    """Index labelled texts (doc_id, text, toxic 0 or 1); of equal texts the first."""
+    given = sorted(((int(i), text or "", int(toxic)) for i, text, toxic in examples), reverse=True)
+    rows = sorted({row[1]: row for row in given}.values())
     marks: Counter = Counter()
     for _, text, toxic in rows:
         if toxic:
@@ -103,9 +105,15 @@ def build_index(examples: Iterable[tuple[int, str, int]]) -> ExampleIndex:
         if not toxic:
             others.update({t for w in word_counts(text) for t in terms_of(w) if t in marks})
     n_toxic = sum(r[2] for r in rows)
-    n_clean = len(rows) - n_toxic
-    # A term counts if its share of toxic texts is at least eight times its share of the others.
-    chosen = sorted(t for t, n in marks.items() if n * (n_clean + 1) >= 8 * (others[t] + 1) * (n_toxic + 1))
+    share, needed = (n_toxic + 1) / (len(rows) + 2), math.log(len(marks) + 1) + SURPRISE
+
+    def surprise(term: str, n: int) -> float:
+        """How unlikely so many toxic texts are by chance, as a negative logarithm; 0 if no more than expected."""
+        expected = share * (n + others[term])
+        return n * math.log(n / expected) - (n - expected) if n > expected else 0.0
+
+    # With more terms to choose from, more of them stand out by chance, so each has to stand out further.
+    chosen = sorted(t for t, n in marks.items() if surprise(t, n) >= needed)
     terms = {t: i for i, t in enumerate(chosen)}
     idf = np.array([math.log((len(rows) + 1) / (marks[t] + others[t] + 1)) for t in chosen])
     blocks = max(1, -(-len(rows) // BLOCK))
