@@ -3,8 +3,10 @@
 A document is the set of its word shingles. MinHash samples of each set are
 banded into buckets, and folded into a parity bitmap (odd sketch): the number
 of differing bits of two sketches estimates how many samples differ, so most
-pairs that only look alike in one band are rejected without their sets. The
-rest are confirmed on the full sets. Documents with equal sets are one class
+pairs that only look alike in one band are rejected without their sets. A second
+bitmap folds in every shingle: it never differs in more bits than the sets do in
+shingles, which settles most of the remaining pairs for sure. The rest are
+confirmed on the full sets. Documents with equal sets are one class
 before any pair is made.
 
 No bucket is ever expanded into all its pairs. In a few rounds, every member of
@@ -29,6 +31,7 @@ BANDS, ROWS = 32, 5          # a pair at similarity 0.8 shares no band once in 3
 SKETCH_BITS = 512
 # Sketches of sets at similarity 0.8 differ in about 57 bits; 100 lies over six standard deviations above.
 MAX_DIFFERING_BITS = 100
+SET_BITS = 1024
 ROUNDS = 3
 
 _RANDOM = np.random.default_rng(5)
@@ -36,7 +39,7 @@ _MULTIPLIERS = _RANDOM.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.ui
 _OFFSETS = _RANDOM.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 
 SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_high long, set_low long, "
-                    "bands array<long>, sketch array<long>")
+                    "bands array<long>, sketch array<long>, parity array<long>")
 
 
 def distinct_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +62,17 @@ def min_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(values: np.ndarray, owners: np.ndarray, count: int, bits: int) -> np.ndarray:
+    """Fold each owner's values into a bitmap that holds the parity of the values at every bit."""
+    cell = (mix(values) >> np.uint64(65 - bits.bit_length())).astype(np.int64) + owners * bits
+    parity = (np.bincount(cell.ravel(), minlength=count * bits) & 1).astype(np.uint8)
+    return np.packbits(parity.reshape(count, bits), axis=1).view(np.int64)
+
+
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Fold each set's samples into a bitmap that holds the parity of the samples at every bit."""
-    count = samples.shape[1]
+    """Each set's MinHash samples, folded into a bitmap."""
     place = np.arange(len(samples), dtype=np.uint64)[:, None] << np.uint64(32)
-    bit = mix(samples.astype(np.uint64) | place) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
-    cell = bit.astype(np.int64) + np.arange(count) * SKETCH_BITS
-    parity = (np.bincount(cell.ravel(), minlength=count * SKETCH_BITS) & 1).astype(np.uint8)
-    return np.packbits(parity.reshape(count, SKETCH_BITS), axis=1).view(np.int64)
+    return parities(samples.astype(np.uint64) | place, np.arange(samples.shape[1]), samples.shape[1], SKETCH_BITS)
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, total: int) -> pa.Array:
@@ -91,15 +97,17 @@ def _signatures(size: int):
                 for i, sample in enumerate(samples):
                     bands[i // ROWS] = mix(bands[i // ROWS] * np.uint64(31) + sample + np.uint64(i + 1))
                 sketches = odd_sketches(samples)
+                whole = parities(hashes, np.repeat(np.arange(len(full)), np.diff(starts)), len(full), SET_BITS)
                 keys[0, full] = np.add.reduceat(hashes, starts[:-1])
                 keys[1, full] = np.add.reduceat(mix(hashes), starts[:-1])
             else:
                 bands, sketches = np.zeros((BANDS, 0), np.uint64), np.zeros((0, SKETCH_BITS // 64), np.int64)
+                whole = np.zeros((0, SET_BITS // 64), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts), pa.array(keys[0].view(np.int64)),
                  pa.array(keys[1].view(np.int64)), _lists(bands.T.copy().view(np.int64), full, len(counts)),
-                 _lists(sketches, full, len(counts))],
-                names=["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch"])
+                 _lists(sketches, full, len(counts)), _lists(whole, full, len(counts))],
+                names=["doc_id", "n_shingles", "set_high", "set_low", "bands", "sketch", "parity"])
     return sign
 
 
@@ -112,10 +120,16 @@ def _sets(size: int):
     return collect
 
 
-def _alike(a: Column, b: Column) -> Column:
-    """Whether two odd sketches are close enough for a link to be possible."""
-    bits = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    return bits <= MAX_DIFFERING_BITS
+def _differing(a: Column, b: Column, bits: int) -> Column:
+    """In how many bits two bitmaps differ."""
+    return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(bits // 64)), F.lit(0))
+
+
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether the marks (size, sketch, parity) of two sets leave a link possible."""
+    # Sets linked at p percent differ in at most (100 - p) / (100 + p) of their shingles.
+    possible = (100 + percent) * _differing(a["parity"], b["parity"], SET_BITS) <= (100 - percent) * (a["size"] + b["size"])
+    return possible & (_differing(a["sketch"], b["sketch"], SKETCH_BITS) <= MAX_DIFFERING_BITS)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -157,15 +171,15 @@ def _distinct_pairs(a: Column, b: Column) -> list[Column]:
 
 
 def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Links that connect the nodes (node, bands, sketch) just as all links between them would."""
+    """Links that connect the nodes (node, bands, mark) just as all links between them would."""
     member = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = stored(member.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most"))
                     .filter("least < most").select("bucket"), "shared-buckets")
     buckets = stored(member.join(shared, "bucket"), "bucket-members")
-    sketches = stored(nodes.select("node", "sketch").join(
-        buckets.select("node").distinct(), "node", "left_semi"), "sketches")
-    of_a = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
-    of_b = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
+    marks = stored(nodes.select("node", "mark").join(
+        buckets.select("node").distinct(), "node", "left_semi"), "marks")
+    of_a = marks.select(F.col("node").alias("a"), F.col("mark").alias("mark_a"))
+    of_b = marks.select(F.col("node").alias("b"), F.col("mark").alias("mark_b"))
     links, held = None, buckets.withColumn("component", F.col("node"))
     for turn in range(ROUNDS + 1):
         if turn < ROUNDS:
@@ -181,12 +195,12 @@ def _links(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFr
             largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"))
             rest = held.join(stored(largest, "largest-components"), "bucket").filter("component != largest").select(
                 "bucket", F.col("node").alias("stray"), F.col("component").alias("own"))
-            near = sketches.withColumnRenamed("sketch", "near")
+            near = marks.withColumnRenamed("mark", "near")
             met = (stored(rest, "strays").join(near.withColumnRenamed("node", "stray"), "stray")
-                   .join(held.join(sketches, "node"), "bucket")
-                   .filter((F.col("component") != F.col("own")) & _alike(F.col("near"), F.col("sketch"))))
+                   .join(held.join(marks, "node"), "bucket")
+                   .filter((F.col("component") != F.col("own")) & _alike(F.col("near"), F.col("mark"), percent)))
             pairs = met.select(*_distinct_pairs(F.col("node"), F.col("stray"))).distinct()
-        close = stored(pairs.join(of_a, "a").join(of_b, "b").filter(_alike(F.col("sketch_a"), F.col("sketch_b")))
+        close = stored(pairs.join(of_a, "a").join(of_b, "b").filter(_alike(F.col("mark_a"), F.col("mark_b"), percent))
                        .select("a", "b"), "close-pairs")
         new = stored(_confirmed(close, docs, size, percent), "confirmed")
         links = new if links is None else links.union(new)
@@ -220,7 +234,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = stored(signed.filter("n_shingles > 0").groupBy(*set_key).agg(F.min("doc_id").alias("node")), "classes")
     first = classes.filter("node is not null").select(F.col("node").alias("doc_id"), *set_key)
     nodes = signed.join(first, ["doc_id", *set_key], "left_semi").select(
-        F.col("doc_id").alias("node"), "bands", "sketch")
+        F.col("doc_id").alias("node"), "bands", F.struct(F.col("n_shingles").alias("size"), "sketch", "parity").alias("mark"))
     joined = components(_links(nodes, docs, shingle_words, percent))
     groups = stored(classes.join(joined, "node", "left").select(
         *set_key, F.coalesce("component", "node").alias("component_id")), "groups")
