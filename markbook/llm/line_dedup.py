@@ -11,6 +11,10 @@ document. The first copy of every passage stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,59 +23,67 @@ from markbook.llm.storage import documents, stored
 GRAM = 2
 WINDOW = 3
 MIN_CHARS = 150
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+LINE_ENDS = ("\n", ". ", "! ", "? ")
+MARK = "\ufdd0"    # a code point that is reserved and never stands for a character
 
 
 def _lines(text: Column) -> Column:
-    return F.split(text, LINE_END, -1)
+    """Cut a text after every line end; the pieces joined give the text again."""
+    marked = text
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + MARK))
+    slow = F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)
+    return F.when(F.contains(text, F.lit(MARK)), slow).otherwise(F.split(marked, MARK, -1))
+
+
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
 def _fingerprints(lines: str) -> Column:
-    """Grams of a column of line hashes that are the smallest of some window, as (gram, at)."""
-    grams = F.greatest(F.size(lines) - GRAM + 1, F.lit(1))
-    last_window = F.greatest(grams - WINDOW, F.lit(0))
+    """Grams of a column of lines that are the smallest of some window, as (gram, at).
+
+    Windows that reach over an end of the text count as well.
+    """
+    places = F.sequence(F.lit(0), F.greatest(F.size(lines) - GRAM, F.lit(0)))
+    grams = F.transform(places, lambda i: F.xxhash64(*[F.get(lines, i + k)["hash"] for k in range(GRAM)]))
 
-    def gram(i: Column) -> Column:
-        held = F.xxhash64(*[F.get(lines, i + k) for k in range(GRAM)])
-        return F.when((i >= 0) & (i < grams), held)
+    def choose(grams: Column) -> Column:
+        def smallest(g: Column, i: Column) -> Column:
+            windows = [[F.coalesce(g <= F.get(grams, i + k), F.lit(True)) for k in range(start, start + WINDOW) if k]
+                       for start in range(1 - WINDOW, 1)]
+            return reduce(or_, [reduce(and_, window) for window in windows])
 
-    def chosen(i: Column) -> Column:
-        found = F.lit(False)
-        for start in (i - k for k in range(WINDOW)):
-            least = F.least(*[gram(start + k) for k in range(WINDOW)])
-            found = found | ((start >= 0) & (start <= last_window) & (gram(i) == least))
-        return found
+        marked = F.transform(grams, lambda g, i: F.when(smallest(g, i), F.struct(g.alias("gram"), i.alias("at"))))
+        return F.filter(marked, lambda m: m.isNotNull())
 
-    places = F.filter(F.sequence(F.lit(0), grams - 1), chosen)
-    return F.transform(places, lambda i: F.struct(gram(i).alias("gram"), i.alias("at")))
+    return _with(grams, choose)
 
 
 def _runs() -> Column:
     """Runs of lines that equal the source's lines ``shift`` further on, as (start, end), if long enough."""
-    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("start"), F.lit(0).alias("chars"), none.alias("runs"))
-    there = lambda i: F.when(i + F.col("shift") >= 0, F.get("source_lines", i + F.col("shift")))
-    pairs = F.transform("lines", lambda x, i: F.struct(
-        F.coalesce(x == there(i), F.lit(False)).alias("equal"), F.get("chars", i).alias("chars")))
+    def there(i: Column) -> Column:
+        return F.get("source_lines", i + F.col("shift"))["hash"]
 
-    def closed(s: Column) -> Column:
-        run = F.array(F.struct(s["start"].alias("start"), s["at"].alias("end")))
-        return F.when(s["chars"] >= MIN_CHARS, F.concat(s["runs"], run)).otherwise(s["runs"])
+    # The places where both texts differ, and the ends, part the runs.
+    differing = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
+                         lambda i: ~F.coalesce(F.get("lines", i)["hash"] == there(i), F.lit(False)))
+    breaks = F.concat(F.array(F.lit(-1)), differing, F.array(F.size("lines")))
 
-    def step(s: Column, x: Column) -> Column:
-        after = s["at"] + 1
-        return F.struct(after.alias("at"), F.when(x["equal"], s["start"]).otherwise(after).alias("start"),
-                        F.when(x["equal"], s["chars"] + x["chars"]).otherwise(0).alias("chars"),
-                        F.when(x["equal"], s["runs"]).otherwise(closed(s)).alias("runs"))
+    def between(breaks: Column) -> Column:
+        runs = F.transform(breaks, lambda b, i: F.struct((b + 1).alias("start"), F.get(breaks, i + 1).alias("end")))
+        return F.filter(F.filter(runs, lambda r: r["end"] > r["start"]), lambda r: F.aggregate(
+            F.slice("lines", r["start"] + 1, r["end"] - r["start"]), F.lit(0), lambda n, x: n + x["chars"]) >= MIN_CHARS)
 
-    return F.aggregate(pairs, start, step, closed)
+    return _with(breaks, between)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document (doc_id, text) the numbers of the lines in runs that an earlier place holds: doc_id, repeated."""
-    lines = _lines(F.col("text"))
-    hashed = stored(docs.select("doc_id", F.transform(lines, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-                                F.transform(lines, F.length).alias("chars")), "line-hashes")
+    lines = F.transform(_lines(F.col("text")), lambda x: F.struct(
+        F.xxhash64(F.trim(x)).alias("hash"), F.length(x).alias("chars")))
+    hashed = stored(docs.select("doc_id", lines.alias("lines")), "line-hashes")
     marks = stored(hashed.select("doc_id", F.explode(_fingerprints("lines")).alias("m")).select("doc_id", "m.*"),
                    "fingerprints")
     shared = stored(marks.groupBy("gram").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
