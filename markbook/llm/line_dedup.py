@@ -4,8 +4,9 @@ A line ends at a line break or at the end of a sentence. Every line is hashed;
 every ``GRAM`` lines in a row form a gram; the smallest gram of each window of
 ``WINDOW`` grams is a fingerprint. Two documents that share
 ``GRAM + WINDOW - 1`` lines in a row are thus sure to share a fingerprint. Each
-later fingerprint meets the first document that holds it; from there the match
-is extended both ways, and runs that are long enough are deleted from the later
+later fingerprint meets the first document that holds it. A place where two
+fingerprints agree, or one of ``MARK_CHARS`` characters, is a match (short
+phrases meet by chance everywhere); it is extended both ways, and runs that are long enough are deleted from the later
 document. The first copy of every passage stays.
 """
 
@@ -23,6 +24,7 @@ from markbook.llm.storage import documents, stored
 GRAM = 2
 WINDOW = 3
 MIN_CHARS = 150
+MARK_CHARS = 50
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 MARK = "\ufdd0"    # a code point that is reserved and never stands for a character
 
@@ -42,7 +44,7 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def _fingerprints(lines: str) -> Column:
-    """Grams of a column of lines that are the smallest of some window, as (gram, at).
+    """Grams of a column of lines that are the smallest of some window, as (gram, at, chars).
 
     Windows that reach over an end of the text count as well.
     """
@@ -55,7 +57,9 @@ def _fingerprints(lines: str) -> Column:
                        for start in range(1 - WINDOW, 1)]
             return reduce(or_, [reduce(and_, window) for window in windows])
 
-        marked = F.transform(grams, lambda g, i: F.when(smallest(g, i), F.struct(g.alias("gram"), i.alias("at"))))
+        marked = F.transform(grams, lambda g, i: F.when(smallest(g, i), F.struct(
+            g.alias("gram"), i.alias("at"), sum((F.coalesce(F.get(lines, i + k)["chars"], F.lit(0)) for k in range(GRAM)),
+                                                F.lit(0)).alias("chars"))))
         return F.filter(marked, lambda m: m.isNotNull())
 
     return _with(grams, choose)
@@ -92,8 +96,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = stored(met.filter("doc_id = source_id").groupBy("gram").agg(F.min("at").alias("source_at")),
                    "first-fingerprints")
     same_doc = F.col("doc_id") == F.col("source_id")
-    shifts = (met.join(first, "gram").select("doc_id", "source_id", (F.col("source_at") - F.col("at")).alias("shift"))
-              .filter(~same_doc | (F.col("shift") < 0)).distinct())
+    shifts = (met.join(first, "gram").withColumn("shift", F.col("source_at") - F.col("at"))
+              .filter(~same_doc | (F.col("shift") < 0)).groupBy("doc_id", "source_id", "shift")
+              .agg(F.count("*").alias("agreeing"), F.max("chars").alias("longest"))
+              .filter((F.col("agreeing") > 1) | (F.col("longest") >= MARK_CHARS)).drop("agreeing", "longest"))
     source = hashed.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
     runs = stored(shifts, "shifts").join(hashed, "doc_id").join(source, "source_id").select(
         "doc_id", _runs().alias("runs")).filter(F.size("runs") > 0)

@@ -14,9 +14,11 @@ committer, so any shared storage works and a lost executor's files don't count.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from markbook.session import scratch_path
 
 CHUNK_BITS = 8
 DIRECTORY_BITS = 512
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000
 SHARD_SCHEMA = ("file long, shard long, doc_ids array<long>, n_tokens array<long>, total long, "
                 "chunks array<binary>, continues array<binary>")
 
@@ -113,13 +115,19 @@ class CachedTokenizer:
         known = self.known
         new = list({word for words in split for word in words if word not in known})
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         return [b"".join([known[word] for word in words]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def cached_tokenizer(file: str) -> CachedTokenizer:
+    """One tokenizer for all tasks of a worker process, so that later tasks find the words of earlier ones."""
+    return CachedTokenizer(file)
+
+
 def _encoder(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end, shard = CachedTokenizer(tokenizer_file), np.array([end_id], dtype="<u4").tobytes(), 0
+        tokenizer, end, shard = cached_tokenizer(tokenizer_file), np.array([end_id], dtype="<u4").tobytes(), 0
         for part in (s for b in batches for s in slices(b)):
             found = [ids + end for ids in tokenizer.encode(part.column("text").to_pylist())]
             codes = DirectCodes.encode(np.frombuffer(b"".join(found), dtype="<u4"))
