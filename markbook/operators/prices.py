@@ -58,7 +58,8 @@ def window_start(ts: Column | str, seconds: int) -> Column:
     """
     col = F.col(ts) if isinstance(ts, str) else ts
     width = int(seconds * 1_000_000)
-    start = F.floor(wall_clock_micros(col) / F.lit(width)) * F.lit(width)
+    now, day = wall_clock_micros(col), F.unix_date(F.to_date(col)).cast("long") * F.lit(86_400_000_000)
+    start = day + F.floor((now - day) / F.lit(width)) * F.lit(width)
     return F.timestamp_add("MICROSECOND", start.cast("long"), F.expr(EPOCH))
 
 

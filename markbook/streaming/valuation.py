@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markbook.functions.ordered import Buckets
 from markbook.operators import book, gate, portfolio, prices, valuation
@@ -70,17 +71,25 @@ def _is_dir(spark: SparkSession, target: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def tagged_event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The five event tables under ``path`` as one stream tagged by ``kind``.
+def tagged_stream(spark: SparkSession, path: str, schemas: dict[str, StructType], files_per_trigger: int = 1) -> DataFrame:
+    """Several landed tables under ``path`` as one file source, tagged by table in ``kind``.
 
-    Every trigger takes the next ``files_per_trigger`` files of each table, so
-    tables landed in chunks cut at the same ``seq`` stay aligned.
+    One source has one log of the files it has read, so after a restart no table
+    can be ahead of another. Every trigger takes the next ``files_per_trigger``
+    files of each table, in the order in which they landed; tables landed in
+    chunks cut at the same ``seq`` thus stay aligned.
     """
-    out = None
-    for name, schema in EVENT_SCHEMAS.items():
-        s = read_table_stream(spark, path, name, schema, files_per_trigger).withColumn("kind", F.lit(name))
-        out = s if out is None else out.unionByName(s, allowMissingColumns=True)
-    return out
+    fields = {f.name: f for schema in schemas.values() for f in schema.fields}
+    names = "|".join(schemas)
+    reader = (spark.readStream.schema(StructType(list(fields.values())))
+              .option("maxFilesPerTrigger", files_per_trigger * len(schemas)))
+    files = reader.parquet(os.path.join(path, "{" + ",".join(schemas) + "}.parquet"))
+    return files.withColumn("kind", F.regexp_extract("_metadata.file_path", rf"/({names})\.parquet(/[^/]*)?$", 1))
+
+
+def tagged_event_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """The five event tables under ``path`` as one stream tagged by ``kind``."""
+    return tagged_stream(spark, path, EVENT_SCHEMAS, files_per_trigger)
 
 
 def _events(batch: DataFrame, name: str) -> DataFrame:

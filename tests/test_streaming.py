@@ -11,11 +11,13 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import canon
 from markbook.plans import portfolio, prices, tables, valuation
 from markbook.streaming import jobs
-from markbook.streaming.valuation import final_table, run_valuation_stream
+from markbook.operators.prices import window_start
+from markbook.streaming.valuation import final_table, run_valuation_stream, tagged_event_stream
 
 EVENTS = ("price_ticks", "position_events", "delete_events", "portfolio_openings", "load_messages")
 
@@ -85,3 +87,31 @@ def test_aggregating_streams_across_cuts(spark, data_dir):
     assert canon(jobs.stream_metric_snapshot(spark, dest).collect()) == \
         canon(metrics.metric_snapshot(spark, src).collect())
     assert canon(jobs.stream_tick_rate(spark, dest).collect()) == canon(prices.tick_rate(spark, src).collect())
+
+
+def test_source_log_keeps_tables_aligned(spark, landed):
+    """Every batch holds one chunk of every table, before and after a restart."""
+    _, dest = landed
+    root, batches = tempfile.mkdtemp(prefix="stream-cuts-"), []
+
+    def read(stop):
+        def handle(batch, batch_id):
+            batches.append({r["kind"]: r["n"] for r in batch.groupBy("kind").agg(
+                F.countDistinct("_metadata_file").alias("n")).collect()})
+        events = tagged_event_stream(spark, dest).withColumn("_metadata_file", F.input_file_name())
+        writer = events.writeStream.foreachBatch(handle).option("checkpointLocation", root)
+        query = writer.trigger(processingTime="0 seconds").start() if stop else writer.trigger(availableNow=True).start()
+        while stop and not batches and query.isActive:
+            query.awaitTermination(0.1)
+        query.stop() if stop else query.awaitTermination()
+
+    read(stop=True)
+    read(stop=False)
+    assert len(batches) >= 3
+    assert all(set(b.values()) == {1} for b in batches)
+
+
+def test_window_of_seven_seconds_starts_at_midnight(spark):
+    row = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-02 00:00:08' AS event_time").select(
+        window_start("event_time", 7).cast("string").alias("w")).first()
+    assert row["w"] == "2026-03-02 00:00:07"
