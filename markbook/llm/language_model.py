@@ -286,7 +286,8 @@ def _scorer(vocabulary, flat: np.ndarray):
                 at = np.minimum(np.searchsorted(known.frequent, words.hashes), max(0, len(known.frequent) - 1))
                 held = known.frequent[at] == words.hashes if len(known.frequent) else np.zeros(len(at), dtype=bool)
                 owner = np.repeat(np.arange(piece.num_rows), sizes[-1])
-                sums.append(np.bincount(owner[held], weights=value[at[held]], minlength=piece.num_rows))
+                sums.append(np.bincount(owner[held], weights=value[at[held]],
+                                        minlength=piece.num_rows).astype(np.float64))
                 hits.append(np.bincount(owner[held], minlength=piece.num_rows))
                 rare.append(words.hashes[~held])
                 rare_sizes.append(sizes[-1] - hits[-1])
