@@ -32,7 +32,8 @@ from markbook.session import scratch_path
 
 CHUNK_BITS = 8
 DIRECTORY_BITS = 512
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"    # without the apostrophe, which can belong to a word
 SHARD_SCHEMA = ("file long, shard long, doc_ids array<long>, n_tokens array<long>, total long, "
                 "chunks array<binary>, continues array<binary>")
 
@@ -101,21 +102,36 @@ class DirectCodes:
 
 
 class CachedTokenizer:
-    """A tokenizer for which blanks and line breaks only separate words; remembers the ids of frequent words."""
+    """A tokenizer for which blanks and line breaks only separate words; remembers the ids of words.
+
+    Punctuation after a word must be a piece of its own, as it is for tokenizers
+    that split letters from other characters. Each word is then encoded once,
+    whatever follows it.
+    """
 
     def __init__(self, file: str) -> None:
         self.tokenizer = Tokenizer.from_file(file)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}    # words as they stand in texts
+        self.parts: dict[str, bytes] = {}    # words without punctuation, and punctuation
+
+    @staticmethod
+    def _cut(word: str) -> tuple[str, ...]:
+        """A word of letters and the punctuation after it, or the word as it is."""
+        stem = word.rstrip(PUNCTUATION)
+        return (stem, word[len(stem):]) if len(stem) < len(word) and stem.isalpha() else (word,)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers, without special tokens."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for cache in (self.known, self.parts):
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+        known, parts = self.known, self.parts
+        cut = {word: self._cut(word) for words in split for word in words if word not in known}
+        new = list({part for pieces in cut.values() for part in pieces if part not in parts})
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            parts[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        known.update((word, b"".join([parts[part] for part in pieces])) for word, pieces in cut.items())
         return [b"".join([known[word] for word in words]) for words in split]
 
 
