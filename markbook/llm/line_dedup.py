@@ -6,8 +6,9 @@ every ``GRAM`` lines in a row form a gram; the smallest gram of each window of
 ``GRAM + WINDOW - 1`` lines in a row are thus sure to share a fingerprint. Each
 later fingerprint meets the first document that holds it. A place where two
 fingerprints agree, or one of ``MARK_CHARS`` characters, is a match (short
-phrases meet by chance everywhere); it is extended both ways, and runs that are long enough are deleted from the later
-document. The first copy of every passage stays.
+phrases meet by chance everywhere); it is extended both ways, and runs that are
+long enough are deleted from the later document. The first copy of every
+passage stays.
 """
 
 from __future__ import annotations
@@ -43,13 +44,13 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _fingerprints(lines: str) -> Column:
-    """Grams of a column of lines that are the smallest of some window, as (gram, at, chars).
+def _fingerprints() -> Column:
+    """Grams of a document's lines that are the smallest of some window, as (gram, at, chars).
 
     Windows that reach over an end of the text count as well.
     """
-    places = F.sequence(F.lit(0), F.greatest(F.size(lines) - GRAM, F.lit(0)))
-    grams = F.transform(places, lambda i: F.xxhash64(*[F.get(lines, i + k)["hash"] for k in range(GRAM)]))
+    places = F.sequence(F.lit(0), F.greatest(F.size("hashes") - GRAM, F.lit(0)))
+    grams = F.transform(places, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(GRAM)]))
 
     def choose(grams: Column) -> Column:
         def smallest(g: Column, i: Column) -> Column:
@@ -58,51 +59,60 @@ def _fingerprints(lines: str) -> Column:
             return reduce(or_, [reduce(and_, window) for window in windows])
 
         marked = F.transform(grams, lambda g, i: F.when(smallest(g, i), F.struct(
-            g.alias("gram"), i.alias("at"), sum((F.coalesce(F.get(lines, i + k)["chars"], F.lit(0)) for k in range(GRAM)),
-                                                F.lit(0)).alias("chars"))))
+            g.alias("gram"), i.alias("at"),
+            sum((F.coalesce(F.get("chars", i + k), F.lit(0)) for k in range(GRAM)), F.lit(0)).alias("chars"))))
         return F.filter(marked, lambda m: m.isNotNull())
 
     return _with(grams, choose)
 
 
 def _runs() -> Column:
-    """Runs of lines that equal the source's lines ``shift`` further on, as (start, end), if long enough."""
+    """Runs of lines that equal the source's lines ``shift`` further on, as (start, end), if long enough.
+
+    ``hashes`` and ``chars`` hold the document's lines from number ``low`` on.
+    """
     def there(i: Column) -> Column:
-        return F.get("source_lines", i + F.col("shift"))["hash"]
+        return F.get("source_hashes", i + F.col("low") + F.col("shift"))
 
     # The places where both texts differ, and the ends, part the runs.
-    differing = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
-                         lambda i: ~F.coalesce(F.get("lines", i)["hash"] == there(i), F.lit(False)))
-    breaks = F.concat(F.array(F.lit(-1)), differing, F.array(F.size("lines")))
+    differing = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
+                         lambda i: ~F.coalesce(F.get("hashes", i) == there(i), F.lit(False)))
+    breaks = F.concat(F.array(F.lit(-1)), differing, F.array(F.size("hashes")))
 
     def between(breaks: Column) -> Column:
         runs = F.transform(breaks, lambda b, i: F.struct((b + 1).alias("start"), F.get(breaks, i + 1).alias("end")))
-        return F.filter(F.filter(runs, lambda r: r["end"] > r["start"]), lambda r: F.aggregate(
-            F.slice("lines", r["start"] + 1, r["end"] - r["start"]), F.lit(0), lambda n, x: n + x["chars"]) >= MIN_CHARS)
+        long_enough = F.filter(F.filter(runs, lambda r: r["end"] > r["start"]), lambda r: F.aggregate(
+            F.slice("chars", r["start"] + 1, r["end"] - r["start"]), F.lit(0), lambda n, x: n + x) >= MIN_CHARS)
+        return F.transform(long_enough, lambda r: F.struct((r["start"] + F.col("low")).alias("start"),
+                                                           (r["end"] + F.col("low")).alias("end")))
 
     return _with(breaks, between)
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document (doc_id, text) the numbers of the lines in runs that an earlier place holds: doc_id, repeated."""
-    lines = F.transform(_lines(F.col("text")), lambda x: F.struct(
-        F.xxhash64(F.trim(x)).alias("hash"), F.length(x).alias("chars")))
-    hashed = stored(docs.select("doc_id", lines.alias("lines")), "line-hashes")
-    marks = stored(hashed.select("doc_id", F.explode(_fingerprints("lines")).alias("m")).select("doc_id", "m.*"),
+    hashed = stored(docs.select("doc_id", _lines(F.col("text")).alias("lines")).select(
+        "doc_id", F.transform("lines", lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
+        F.transform("lines", F.length).alias("chars")), "line-hashes")
+    marks = stored(hashed.select("doc_id", F.explode(_fingerprints()).alias("m")).select("doc_id", "m.*"),
                    "fingerprints")
-    shared = stored(marks.groupBy("gram").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n"))
-                    .filter("n > 1").drop("n"), "shared-fingerprints")
-    met = marks.join(shared, "gram")
-    first = stored(met.filter("doc_id = source_id").groupBy("gram").agg(F.min("at").alias("source_at")),
-                   "first-fingerprints")
+    first = stored(marks.groupBy("gram").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").select("gram", F.col("first.doc_id").alias("source_id"),
+                                           F.col("first.at").alias("source_at")), "first-fingerprints")
     same_doc = F.col("doc_id") == F.col("source_id")
-    shifts = (met.join(first, "gram").withColumn("shift", F.col("source_at") - F.col("at"))
+    shifts = (marks.join(first, "gram").withColumn("shift", F.col("source_at") - F.col("at"))
               .filter(~same_doc | (F.col("shift") < 0)).groupBy("doc_id", "source_id", "shift")
               .agg(F.count("*").alias("agreeing"), F.max("chars").alias("longest"))
               .filter((F.col("agreeing") > 1) | (F.col("longest") >= MARK_CHARS)).drop("agreeing", "longest"))
-    source = hashed.select(F.col("doc_id").alias("source_id"), F.col("lines").alias("source_lines"))
-    runs = stored(shifts, "shifts").join(hashed, "doc_id").join(source, "source_id").select(
-        "doc_id", _runs().alias("runs")).filter(F.size("runs") > 0)
+    lengths = hashed.groupBy(F.col("doc_id").alias("source_id")).agg(F.max(F.size("hashes")).alias("source_size"))
+    # Only lines that lie beside the source's travel to it: a long text can meet many short ones.
+    low = F.greatest(-F.col("shift"), F.lit(0))
+    beside = F.greatest(F.col("source_size") - F.col("shift") - F.col("low"), F.lit(0))
+    parts = (stored(shifts.join(lengths, "source_id"), "shifts").withColumn("low", low).join(hashed, "doc_id")
+             .select("doc_id", "source_id", "shift", "low", F.slice("hashes", F.col("low") + 1, beside).alias("hashes"),
+                     F.slice("chars", F.col("low") + 1, beside).alias("chars")))
+    source = hashed.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source_hashes"))
+    runs = parts.join(source, "source_id").select("doc_id", _runs().alias("runs")).filter(F.size("runs") > 0)
     numbers = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["end"] - 1)))
     return runs.select("doc_id", numbers.alias("numbers")).groupBy("doc_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("numbers")))).alias("repeated"))
@@ -121,7 +131,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
     found = stored(repeated_lines(docs.filter("doc_id is not null")), "repeated-lines")
-    kept = F.filter(_lines(F.col("text")), lambda _, i: ~F.array_contains("repeated", i))
+    kept = _with(_lines(F.col("text")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated")), lambda i: F.get(lines, i)))
     return docs.join(found, "doc_id", "left").select(
         "doc_id", F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
         F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed"), F.col("repeated").alias("removed"))
