@@ -41,22 +41,17 @@ class Buckets:
     """Split of the ``seq`` axis into ranges of equal width."""
 
     width: int | None  # None: everything in one bucket
-    hi: int = 0  # largest seq seen when the buckets were planned
+    lo: int = 0  # smallest seq seen when the buckets were planned
 
     @property
     def single(self) -> bool:
         return self.width is None
 
-    @property
-    def last(self) -> int:
-        """Index of the bucket holding the largest planned ``seq``."""
-        return 0 if self.width is None else self.hi // self.width
-
     def of(self, col: Column | str) -> Column:
         c = F.col(col) if isinstance(col, str) else col
         if self.width is None:
             return F.lit(0).cast("long")
-        return F.floor(c / F.lit(self.width)).cast("long")
+        return F.floor((c - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
 
 def plan_buckets(frames: Iterable[DataFrame], seq: str = "seq",
@@ -80,8 +75,7 @@ def plan_buckets(frames: Iterable[DataFrame], seq: str = "seq",
     if not n or n <= rows_per_bucket or lo is None:
         return Buckets(None)
     count = math.ceil(n / rows_per_bucket)
-    width = max(1, math.ceil((hi + 1) / count))
-    return Buckets(width, hi)
+    return Buckets(max(1, math.ceil((hi - lo + 1) / count)), lo)
 
 
 _LOCAL = {

@@ -33,6 +33,14 @@ def latest_price(passed: DataFrame) -> DataFrame:
             .select("sec_id", "t.seq", "t.event_time", "t.ric", "t.price", "t.ccy"))
 
 
+def last_accepted(accepted: DataFrame) -> DataFrame:
+    """The price table: the last accepted tick per security."""
+    last = F.max_by(F.struct("seq", "ric", "price", "ccy", "event_time"), "seq")
+    return (accepted.groupBy("sec_id").agg(last.alias("t"))
+            .select("sec_id", "t.seq", "t.ric", "t.price", "t.ccy",
+                    F.col("t.event_time").alias("modification_time")))
+
+
 def price_table_divergence(passed: DataFrame) -> DataFrame:
     """Securities whose last-arriving passed tick is not the newest one."""
     cols = F.struct("seq", "price", "event_time")

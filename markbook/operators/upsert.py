@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markbook.functions.expressions import position_key
+from markbook.functions.expressions import market_value, position_key
 
 POSITION_TABLE = ("position_key", "legal_entity_id", "sec_id", "seq", "quantity", "ccy", "fx", "price",
                   "pnl", "is_deleted", "modification_time")
@@ -25,9 +25,20 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: str = "seq") -> Data
             .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]))
 
 
-def upsert_positions(changes: DataFrame) -> DataFrame:
-    """The position table: the last change per entity and security, tombstones kept."""
-    last = last_per_key(changes, ["legal_entity_id", "sec_id"])
+def upsert_positions(live: DataFrame, tombstones: DataFrame, last_ticks: DataFrame) -> DataFrame:
+    """The position table: the last change per entity and security, tombstones kept.
+
+    A live position changed last when it arrived or when its security last
+    ticked, whichever came later; either way it is worth the last accepted
+    price. Any other key ends with its last tombstone.
+    """
+    tick = last_ticks.select("sec_id", "price", F.col("seq").alias("_tick"), F.col("modification_time").alias("_time"))
+    ticked = F.col("_tick") > F.col("seq")
+    values = live.join(tick, "sec_id", "left").select(
+        "legal_entity_id", "sec_id", F.when(ticked, F.col("_tick")).otherwise(F.col("seq")).alias("seq"),
+        "quantity", "ccy", "fx", "price", market_value("price", "fx", "quantity").alias("pnl"),
+        F.lit(False).alias("is_deleted"), F.when(ticked, F.col("_time")).otherwise(F.col("event_time")).alias("event_time"))
+    last = last_per_key(values.unionByName(tombstones), ["legal_entity_id", "sec_id"])
     return last.select(position_key().alias("position_key"), "legal_entity_id", "sec_id", "seq",
                        "quantity", "ccy", "fx", "price", "pnl", "is_deleted",
                        F.col("event_time").alias("modification_time"))

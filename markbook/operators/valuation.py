@@ -4,11 +4,10 @@ retire deleted positions, and assemble the position changelog.
 * :func:`price_positions_asof` is a left as-of lookup of the last accepted
   tick of the security before the version, one ordered scan per security.
 * :func:`reprice_on_tick` pairs each accepted tick with the versions of its
-  security that are live at it. Versions are live on ``(seq, valid_to)``, so
-  this is an equi-join on the security with a range condition; securities
-  with more ticks than fit a task are additionally split by ``seq`` bucket,
-  with each version copied to the buckets it spans (see
-  :func:`hot_security_buckets`).
+  security that are live at it. The ticks of a security are numbered and cut
+  into blocks; a version is live for a run of numbers and meets only the blocks
+  of that run. The compared pairs thus grow with the rows returned, and the
+  ticks of a hot security spread over many join keys.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns, market_value
-from markbook.functions.ordered import DEFAULT_ROWS_PER_BUCKET, ROWS_PER_BUCKET_CONF, Buckets, scan
+from markbook.functions.ordered import Buckets, number_rows, scan
 
 MAX_SEQ = 9_223_372_036_854_775_807
+TICKS_PER_BLOCK = 32
 CHANGELOG_COLUMNS = ("seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
                      "price", "pnl", "is_deleted")
 
@@ -43,47 +43,29 @@ def version_lifetimes(versions: DataFrame, cascade: DataFrame) -> DataFrame:
             .withColumn("valid_to", F.coalesce("deleted_seq", "next_seq", F.lit(MAX_SEQ).cast("long"))))
 
 
-def hot_security_buckets(accepted_ticks: DataFrame, buckets: Buckets) -> DataFrame | None:
-    """Securities whose ticks span several ``seq`` buckets, as a small table.
-
-    A security qualifies when its tick count exceeds one bucket's worth; there
-    can be at most (ticks / bucket rows) of them, which bounds the table that
-    is broadcast. ``None`` when everything fits one bucket.
-    """
-    if buckets.single:
-        return None
-    spark = accepted_ticks.sparkSession
-    rows = int(spark.conf.get(ROWS_PER_BUCKET_CONF, str(DEFAULT_ROWS_PER_BUCKET)))
-    hot = (accepted_ticks.groupBy("sec_id").count().filter(F.col("count") > F.lit(rows))
-           .select("sec_id", F.lit(True).alias("_hot")))
-    return hot
+def _ticks_before(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+    """Each version with the number of its security's ticks before it (``first``) and before its end (``last``)."""
+    held = [F.col("seq").alias("version_seq"), "legal_entity_id", "sec_id", "quantity", "ccy", "fx"]
+    edges = lifetimes.select(*held, F.explode(F.array("seq", "valid_to")).alias("seq"), F.lit(0).cast("long").alias("_tick"))
+    ticks = accepted_ticks.select("sec_id", "seq", F.lit(1).cast("long").alias("_tick"))
+    counted = scan(edges.unionByName(ticks, allowMissingColumns=True), ["sec_id"], "seq",
+                   [("_before", "_tick", "sum")], buckets)
+    return (counted.filter("_tick = 0").groupBy("version_seq", "legal_entity_id", "sec_id", "quantity", "ccy", "fx")
+            .agg(F.min("_before").alias("first"), F.max("_before").alias("last")))
 
 
 def reprice_on_tick(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
     """One row per accepted tick and version of its security live at the tick."""
-    t = accepted_ticks.select(F.col("seq").alias("tick_seq"), "sec_id",
-                              F.col("event_time").alias("tick_time"), F.col("price").alias("tick_price"))
-    v = lifetimes.select(F.col("seq").alias("version_seq"), "legal_entity_id", "sec_id", "quantity", "ccy",
-                         "fx", "valid_to")
-    hot = hot_security_buckets(accepted_ticks, buckets)
-    if hot is None:
-        on = ["sec_id"]
-    else:
-        hot = F.broadcast(hot)
-        t = (t.join(hot, "sec_id", "left")
-             .withColumn("_rb", F.when(F.col("_hot"), buckets.of("tick_seq")).otherwise(F.lit(-1).cast("long")))
-             .drop("_hot"))
-        last = F.least(buckets.of("valid_to"), F.lit(buckets.last))
-        spans = F.when(F.col("_hot"), F.sequence(buckets.of("version_seq"), last)).otherwise(
-            F.array(F.lit(-1).cast("long")))
-        v = v.join(hot, "sec_id", "left").withColumn("_rb", F.explode(spans)).drop("_hot")
-        on = ["sec_id", "_rb"]
-    cond = [t[c] == v[c] for c in on] + [v["version_seq"] < t["tick_seq"], t["tick_seq"] < v["valid_to"]]
-    pairs = t.join(v, cond, "inner")
-    return pairs.select(F.col("tick_seq").alias("seq"), "version_seq", "legal_entity_id", t["sec_id"],
-                        F.col("tick_time").alias("event_time"), "quantity", "ccy", "fx",
-                        F.col("tick_price").alias("price"),
-                        market_value("tick_price", "fx", "quantity").alias("pnl"))
+    def block(number):
+        return F.floor((number - 1) / F.lit(TICKS_PER_BLOCK)).cast("long")
+
+    t = number_rows(accepted_ticks.select("sec_id", "seq", "event_time", "price"), ["sec_id"], "seq", "_no", buckets)
+    t = t.withColumn("_block", block(F.col("_no")))
+    v = _ticks_before(accepted_ticks, lifetimes, buckets).filter("first < last")
+    v = v.withColumn("_block", F.explode(F.sequence(block(F.col("first") + 1), block(F.col("last")))))
+    pairs = t.join(v, ["sec_id", "_block"]).filter("first < _no AND _no <= last")
+    return pairs.select("seq", "version_seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
+                        "price", market_value("price", "fx", "quantity").alias("pnl"))
 
 
 def changelog(priced_versions: DataFrame, reprices: DataFrame, tombstones: DataFrame) -> DataFrame:
@@ -103,10 +85,12 @@ def current_position_values(live: DataFrame, prices: DataFrame) -> DataFrame:
                          "ccy")
 
 
-def tick_fanout(accepted_ticks: DataFrame, reprices: DataFrame) -> DataFrame:
-    """Positions revalued by each accepted tick."""
-    per_tick = reprices.groupBy("seq").agg(F.count("*").alias("positions"))
-    return (accepted_ticks.select("seq", "sec_id", "event_time")
-            .join(per_tick, "seq", "left")
-            .withColumn("positions", F.coalesce("positions", F.lit(0)).cast("long"))
-            .withColumn("entities", F.col("positions")))
+def tick_fanout(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+    """Positions revalued by each accepted tick: a running count of the security's live versions."""
+    starts = lifetimes.select("sec_id", "seq", F.lit(1).cast("long").alias("_change"))
+    ends = lifetimes.select("sec_id", F.col("valid_to").alias("seq"), F.lit(-1).cast("long").alias("_change"))
+    ticks = accepted_ticks.select("sec_id", "seq", "event_time", F.lit(0).cast("long").alias("_change"))
+    counted = scan(ticks.unionByName(starts.unionByName(ends), allowMissingColumns=True), ["sec_id"], "seq",
+                   [("positions", "_change", "sum")], buckets)
+    return counted.filter("_change = 0").select("seq", "sec_id", "event_time", "positions",
+                                                F.col("positions").alias("entities"))

@@ -9,16 +9,16 @@
     changelog -> running totals;  live book x latest price -> totals
 
 Every attribute is a lazy DataFrame; Catalyst sees each job as one plan and
-reuses identical exchanges inside it. Two stages are stored instead:
+reuses identical exchanges inside it. Three stages are stored instead:
 
 * the delete cascade, a small result (one row per tombstoned version) that
   feeds the tombstones, the version lifetimes, the live book and the delete
   report. Storing it keeps those plans shallow; without it, the lifting joins
   appear several times in one plan, and PySpark 4.1 was seen to reuse an
   exchange between copies that are not equivalent, dropping rows;
-* the changelog, when the log is large (more than one ``seq`` bucket), so
-  that downstream jobs and retries after a lost executor start from stored
-  files instead of the whole lineage.
+* the accepted ticks that valuation reads several times;
+* the changelog, so that downstream jobs and retries after a lost executor
+  start from stored files instead of the whole lineage.
 
 Stored stages are written as Parquet to a fresh folder under the session's
 shared checkpoint folder (``spark.checkpoint.dir``) and read back.
@@ -28,18 +28,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions.ordered import Buckets, plan_buckets
-from markbook.operators import book, gate, portfolio, prices, valuation
+from markbook.operators import book, gate, portfolio, prices, upsert, valuation
 from markbook.session import scratch_path
 from markbook.sources.messages import decode_load_messages
 from markbook.sources.tables import EventLog
 
-MATERIALIZE_CONF = "markbook.materialize"
-
 
 class Pipeline:
     """Lazily built stages of valuation over an :class:`EventLog`."""
@@ -63,24 +60,13 @@ class Pipeline:
         lg = self.log
         return plan_buckets(lg.landed or [lg.ticks, lg.positions, lg.deletes, lg.openings, lg.messages])
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
-        mode = self.spark.conf.get(MATERIALIZE_CONF, "auto")
-        if mode == "never" or (mode == "auto" and self.buckets.single):
-            return df
-        return self._store(df, "changes")
-
-    def _store(self, df: DataFrame, name: str = "stage") -> DataFrame:
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
         """Compute ``df`` once, write it under the shared checkpoint folder and
         continue from the written files (a plain ``checkpoint()`` would compute
         an uncached frame twice: once for the job, once for the files)."""
-        try:
-            target = scratch_path(self.spark, name)
-        except RuntimeError:
-            stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-            stored.count()
-            return stored
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        target = scratch_path(self.spark, name)
+        df.write.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     # -- load gate ---------------------------------------------------------
     @cached_property
@@ -139,24 +125,37 @@ class Pipeline:
         return book.live_positions(self.versions, self.cascade)
 
     # -- valuation ---------------------------------------------------------
+    @cached_property
+    def valuing_ticks(self) -> DataFrame:
+        """The accepted ticks, stored."""
+        return self._store(self.accepted_ticks, "accepted-ticks")
+
     @cached_property
     def priced_versions(self) -> DataFrame:
-        return valuation.price_positions_asof(self.versions, self.accepted_ticks, self.buckets)
+        return valuation.price_positions_asof(self.versions, self.valuing_ticks, self.buckets)
+
+    @cached_property
+    def lifetimes(self) -> DataFrame:
+        return valuation.version_lifetimes(self.versions, self.cascade)
 
     @cached_property
     def reprices(self) -> DataFrame:
-        lifetimes = valuation.version_lifetimes(self.versions, self.cascade)
-        return valuation.reprice_on_tick(self.accepted_ticks, lifetimes, self.buckets)
+        return valuation.reprice_on_tick(self.valuing_ticks, self.lifetimes, self.buckets)
 
     @cached_property
     def changes(self) -> DataFrame:
         """The position changelog (arrivals, reprices, tombstones)."""
-        return self._materialize(valuation.changelog(self.priced_versions, self.reprices, self.tombstones))
+        return self._store(valuation.changelog(self.priced_versions, self.reprices, self.tombstones), "changes")
 
     @cached_property
     def position_values(self) -> DataFrame:
         return valuation.current_position_values(self.live, self.latest_prices)
 
+    @cached_property
+    def position_table(self) -> DataFrame:
+        """The last change of every position, found without the changelog."""
+        return upsert.upsert_positions(self.live, self.tombstones, prices.last_accepted(self.accepted_ticks))
+
     # -- portfolios --------------------------------------------------------
     @cached_property
     def entities(self) -> DataFrame:

@@ -23,14 +23,7 @@ def latest_price(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_prices(spark: SparkSession, path: str) -> DataFrame:
     """The price table: the last accepted tick per security."""
-    return price_table(Pipeline.load(spark, path).accepted_ticks)
-
-
-def price_table(accepted: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("seq", "ric", "price", "ccy", "event_time"), "seq")
-    return (accepted.groupBy("sec_id").agg(last.alias("t"))
-            .select("sec_id", "t.seq", "t.ric", "t.price", "t.ccy",
-                    F.col("t.event_time").alias("modification_time")))
+    return prices.last_accepted(Pipeline.load(spark, path).accepted_ticks)
 
 
 def price_table_divergence(spark: SparkSession, path: str) -> DataFrame:

@@ -92,3 +92,9 @@ def test_final_totals(trace):
 def test_laws(trace):
     for r in trace.totals.collect():
         assert r.gmv == r.lmv - r.smv and r.smv <= 0 <= r.lmv
+
+
+def test_position_table(trace):
+    """A tombstone, a position without a price and one revalued after it arrived."""
+    rows = {r.position_key: (r.seq, r.price, r.pnl, r.is_deleted) for r in trace.position_table.collect()}
+    assert rows == {"1:7": (120, None, 0.0, True), "1:8": (110, None, 0.0, False), "2:7": (140, 4.0, -200.0, False)}

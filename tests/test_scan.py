@@ -23,13 +23,14 @@ def test_bucketed_scan_matches_plain_window(spark, reverse, inclusive):
     df = spark.createDataFrame(rows, "seq bigint, k int, v double")
     specs = [("s", "v", "sum"), ("m", "v", "max"), ("n", "v", "min"), ("l", "v", "last")]
     plain = scan(df, ["k"], "seq", specs, Buckets(None), inclusive=inclusive, reverse=reverse)
-    split = scan(df, ["k"], "seq", specs, Buckets(997, 200_000), inclusive=inclusive, reverse=reverse)
+    split = scan(df, ["k"], "seq", specs, Buckets(997, 40), inclusive=inclusive, reverse=reverse)
     assert split.columns == plain.columns
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
 
 
-def test_plan_buckets_bounds_rows(spark):
-    df = spark.range(0, 10_000).withColumnRenamed("id", "seq")
+@pytest.mark.parametrize("first", [0, 5_000_000])
+def test_plan_buckets_bounds_rows(spark, first):
+    df = spark.range(first, first + 10_000).withColumnRenamed("id", "seq")
     assert plan_buckets([df], rows_per_bucket=20_000).single
     b = plan_buckets([df], rows_per_bucket=1_000)
     sizes = df.groupBy(b.of("seq").alias("b")).count().collect()
@@ -51,6 +52,6 @@ def test_cascade_walks_past_late_deletes(spark):
     deletes = spark.createDataFrame(
         [(20, t(300), 1), (25, t(400), 1), (30, t(500), 1), (35, t(600), 1), (50, t(950), 1), (60, t(10), 2)],
         "seq bigint, event_time timestamp_ntz, legal_entity_id int")
-    for b in (Buckets(None), Buckets(7, 100)):
+    for b in (Buckets(None), Buckets(7, 10)):
         got = {(r.version_seq, r.deleted_seq) for r in book.cascade_deletes(versions, deletes, b).collect()}
         assert got == {(10, 35), (12, 20), (40, 50)}
