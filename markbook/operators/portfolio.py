@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns
@@ -45,26 +45,21 @@ def portfolio_totals(values: DataFrame, entities: DataFrame) -> DataFrame:
                                          for m in MEASURES]))
 
 
-def contributions(changes: DataFrame) -> DataFrame:
-    """Each changelog row's contribution to its entity; a tombstone contributes 0."""
-    live = ~F.col("is_deleted")
-    expo = exposure_columns("quantity")
-    return changes.select(
-        "seq", "legal_entity_id", "sec_id", "event_time",
-        F.when(live, F.col("pnl")).otherwise(F.lit(0.0)).alias("pnl"),
-        *[F.when(live, expo[m]).otherwise(F.lit(0.0)).alias(m) for m in ("gmv", "lmv", "smv")])
+def _contribution(pnl: str, quantity: str) -> dict[str, Column]:
+    """What a position of this value and quantity adds to each measure, in exact decimals."""
+    return {m: c.cast(EXACT) for m, c in {"pnl": F.col(pnl), **exposure_columns(quantity)}.items()}
 
 
 def portfolio_running_totals(changes: DataFrame, buckets: Buckets) -> DataFrame:
     """One row per entity and changelog ``seq`` with the totals after it."""
-    c = contributions(changes)
-    c = c.select("seq", "legal_entity_id", "sec_id", "event_time",
-                 *[F.col(m).cast(EXACT).alias(m) for m in MEASURES])
-    keyed = scan(c, ["legal_entity_id", "sec_id"], "seq",
-                 [(f"_prev_{m}", m, "last") for m in MEASURES], buckets)
-    deltas = keyed.select("legal_entity_id", "seq", "event_time",
-                          *[(F.col(m) - F.coalesce(F.col(f"_prev_{m}"), F.lit(0).cast(EXACT))).alias(m)
-                            for m in MEASURES])
+    # A position's value and quantity say all that it contributes; a tombstone contributes nothing.
+    held = changes.select("seq", "legal_entity_id", "sec_id", "event_time", *[
+        F.when(F.col("is_deleted"), F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in ("pnl", "quantity")])
+    keyed = scan(held, ["legal_entity_id", "sec_id"], "seq",
+                 [("_pnl", "pnl", "last"), ("_quantity", "quantity", "last")], buckets)
+    now, before = _contribution("pnl", "quantity"), _contribution("_pnl", "_quantity")
+    deltas = keyed.select("legal_entity_id", "seq", "event_time", *[
+        (now[m] - F.coalesce(before[m], F.lit(0).cast(EXACT))).alias(m) for m in MEASURES])
     per_seq = deltas.groupBy("legal_entity_id", "seq").agg(
         F.first("event_time").alias("event_time"), *[F.sum(m).alias(m) for m in MEASURES])
     running = scan(per_seq, ["legal_entity_id"], "seq",
@@ -98,22 +93,20 @@ def portfolio_live_flow(changes: DataFrame) -> DataFrame:
     return _flow(changes.filter(~F.col("is_deleted")), F.lit(1.0))
 
 
-def upsert_portfolios(running: DataFrame, openings: DataFrame) -> DataFrame:
-    """The portfolio table: last totals per entity, opened entities included."""
-    events = (running.select("legal_entity_id", "seq", "event_time", *MEASURES,
-                             F.lit(True).alias("_totals"))
-              .unionByName(openings.select("legal_entity_id", "seq", "event_time",
-                                           *[F.lit(None).cast("double").alias(m) for m in MEASURES],
-                                           F.lit(False).alias("_totals"))))
-    totals = F.max_by(F.struct(*MEASURES), F.when(F.col("_totals"), F.col("seq")))
-    table = events.groupBy("legal_entity_id").agg(
-        totals.alias("t"),
-        F.min_by("event_time", "seq").alias("created_on_time"),
-        F.max_by("event_time", "seq").alias("modification_time"))
-    return table.select("legal_entity_id",
-                        *[F.coalesce(F.col(f"t.{m}"), F.lit(0.0)).alias(m) for m in MEASURES],
-                        "created_on_time", "modification_time",
-                        F.lit(None).cast("timestamp_ntz").alias("cob_load_time"))
+def upsert_portfolios(totals: DataFrame, versions: DataFrame, positions: DataFrame, openings: DataFrame) -> DataFrame:
+    """The portfolio table: current totals per entity, opened entities included.
+
+    An entity is created by its first opening or accepted position version and
+    was last modified by its last opening or the last change in ``positions``,
+    the position table.
+    """
+    last = positions.select("legal_entity_id", "seq", F.col("modification_time").alias("event_time"))
+    events = last.unionByName(versions.select(*last.columns)).unionByName(openings.select(*last.columns))
+    times = events.groupBy("legal_entity_id").agg(
+        F.min_by("event_time", "seq").alias("created_on_time"), F.max_by("event_time", "seq").alias("modification_time"))
+    return totals.join(times, "legal_entity_id").select(
+        "legal_entity_id", *MEASURES, "created_on_time", "modification_time",
+        F.lit(None).cast("timestamp_ntz").alias("cob_load_time"))
 
 
 def upsert_if_newer(running: DataFrame) -> DataFrame:

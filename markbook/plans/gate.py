@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import gate
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import EVENT_CTES, with_ctes
 from markbook.sources.messages import decode_load_messages as decode, encode_load_metrics as encode
-from markbook.sources.tables import read_events
+from markbook.schemas import LOAD_MESSAGES
+from markbook.session import scratch_path
+from markbook.sources.sinks import publish_messages, tables_root, write_table
+from markbook.sources.tables import distinct_events, read_events
+from markbook.streaming.valuation import append_stream, read_table_stream
 
 
 def decode_load_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Typed task-load rows from the raw control messages."""
+    """Typed task-load rows from the control messages, read as a stream of all that have landed."""
+    messages = read_table_stream(spark, path, "load_messages", LOAD_MESSAGES)
+    return distinct_events(append_stream(decode(messages), scratch_path(spark, "task-load")))
+
+
+def _decoded(spark: SparkSession, path: str) -> DataFrame:
     return decode(read_events(spark, path, "load_messages"))
 
 
 def overloaded_tasks(spark: SparkSession, path: str) -> DataFrame:
     """Every message flagged when it reports an overloaded price-logic task."""
-    return gate.overloaded_tasks(decode_load_messages(spark, path))
+    return gate.overloaded_tasks(_decoded(spark, path))
 
 
 def latest_task_load(spark: SparkSession, path: str) -> DataFrame:
     """The last reported load of every task: the state the gate consults."""
-    return gate.latest_task_load(decode_load_messages(spark, path))
+    return gate.latest_task_load(_decoded(spark, path))
 
 
 def gate_closures(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +48,11 @@ def shed_ticks(spark: SparkSession, path: str) -> DataFrame:
 
 
 def encode_load_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """Decoded load metrics re-encoded as JSON message values, one per message."""
-    return encode(decode_load_messages(spark, path))
+    """Send decoded load metrics to the control topic as JSON values, one per message."""
+    root = tables_root(spark)
+    values = write_table(encode(_decoded(spark, path)), root, "load_values")
+    publish_messages(values, path=os.path.join(root, "control_topic"))
+    return values
 
 
 DECODE_LOAD_MESSAGES_SQL = with_ctes(EVENT_CTES, select="SELECT * FROM msgs")

@@ -151,10 +151,14 @@ class Pipeline:
     def position_values(self) -> DataFrame:
         return valuation.current_position_values(self.live, self.latest_prices)
 
+    @cached_property
+    def price_table(self) -> DataFrame:
+        return prices.last_accepted(self.accepted_ticks)
+
     @cached_property
     def position_table(self) -> DataFrame:
         """The last change of every position, found without the changelog."""
-        return upsert.upsert_positions(self.live, self.tombstones, prices.last_accepted(self.accepted_ticks))
+        return upsert.upsert_positions(self.live, self.tombstones, self.price_table)
 
     # -- portfolios --------------------------------------------------------
     @cached_property
@@ -167,6 +171,10 @@ class Pipeline:
     def totals(self) -> DataFrame:
         return portfolio.portfolio_totals(self.position_values, self.entities)
 
+    @cached_property
+    def portfolio_table(self) -> DataFrame:
+        return portfolio.upsert_portfolios(self.totals, self.accepted_positions, self.position_table, self.log.openings)
+
     @cached_property
     def running(self) -> DataFrame:
         return portfolio.portfolio_running_totals(self.changes, self.buckets)

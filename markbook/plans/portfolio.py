@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from markbook.operators import portfolio
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
+from markbook.sources.sinks import tables_root, write_table
 from markbook.sources.tables import EventLog, read_events
 
 
@@ -37,9 +38,8 @@ def portfolio_live_flow(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_portfolios(spark: SparkSession, path: str) -> DataFrame:
-    """The portfolio table: latest totals per entity, opened entities included."""
-    p = Pipeline.load(spark, path)
-    return portfolio.upsert_portfolios(p.running, p.log.openings)
+    """Write the portfolio table: latest totals per entity, opened entities included."""
+    return write_table(Pipeline.load(spark, path).portfolio_table, tables_root(spark), "portfolios")
 
 
 def upsert_if_newer(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from markbook.operators import prices
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import EVENT_CTES, with_ctes
+from markbook.sources.sinks import tables_root, write_table
 from markbook.sources.tables import read_events
 
 
@@ -22,8 +23,8 @@ def latest_price(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The price table: the last accepted tick per security."""
-    return prices.last_accepted(Pipeline.load(spark, path).accepted_ticks)
+    """Write the price table: the last accepted tick per security."""
+    return write_table(Pipeline.load(spark, path).price_table, tables_root(spark), "prices")
 
 
 def price_table_divergence(spark: SparkSession, path: str) -> DataFrame:

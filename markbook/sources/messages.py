@@ -23,7 +23,7 @@ def decode_load_messages(messages: DataFrame) -> DataFrame:
     """
     value = F.col("value").cast("string")
     parsed = F.from_json(value, MESSAGE_SCHEMA, {"mode": "FAILFAST"})
-    is_object = F.trim(value).startswith("{")
+    is_object = value.rlike(r"^\s*\{")
     checked = F.when(is_object, parsed).otherwise(
         F.raise_error(F.concat(F.lit("load message is not a JSON object: "), value)))
     return (messages

@@ -1,57 +1,67 @@
-"""Writers for the served tables and the routed change records.
+"""Writers for the served tables, the routed change records and the control topic.
 
-Every writer is idempotent: a table is written whole with ``overwrite``, and a
-micro-batch writes only its own ``batch_id`` partition with dynamic partition
-overwrite, so a replayed batch replaces what it wrote before instead of
-adding to it. Upserts are expressed as "changelog plus latest row per key"
-(:mod:`markbook.operators.upsert`), which needs no table format with MERGE.
+A table is a folder of snapshots. Every run adds a whole snapshot and readers
+take the newest complete one, so a repeated run over the same input leaves the
+table as it was, a failed run changes nothing, and no stored data is removed.
+Upserts need no table format with MERGE: a snapshot is the latest row per key
+(:mod:`markbook.operators.upsert`).
+
+The tables live in the folder that ``markbook.tables.dir`` names, or in a fresh
+folder under the shared checkpoint folder if it names none.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.session import scratch_path
+
+TABLES_DIR_CONF = "markbook.tables.dir"
 KINDS = ("price", "position", "portfolio")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def tables_root(spark: SparkSession) -> str:
+    """The folder of the served tables."""
+    return spark.conf.get(TABLES_DIR_CONF, None) or scratch_path(spark, "tables")
+
 
+def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``df`` as the newest snapshot of table ``name`` and return the stored rows."""
+    path = os.path.join(root, name, f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch into its own partition; a replay overwrites it."""
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest complete snapshot of table ``name``; filters on its columns reach the files."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name, "snapshot-*", "_SUCCESS"))
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"no snapshot of table {name} under {root}")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
 
-def checked_kind(kind_col: str = "kind"):
+
+def checked_kind(kind_col: str = "kind") -> Column:
     """The kind column, failing the job on any kind other than the three tables."""
     k = F.col(kind_col)
     return F.when(k.isin(*KINDS), k).otherwise(
         F.raise_error(F.concat(F.lit("unknown change record kind: "), F.coalesce(k, F.lit("null")))))
 
 
-def route_outputs(records: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Write each change record under ``root/kind=<kind>``; unknown kinds fail."""
-    (records.withColumn("kind", checked_kind())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind").format(fmt).save(root))
+def route_outputs(records: DataFrame, root: str) -> DataFrame:
+    """Write each change record to the folder of its kind; unknown kinds fail."""
+    return write_table(records.withColumn("kind", checked_kind()), root, "changes", partition_by=("kind",))
 
 
-def publish_messages(values: DataFrame, path: str) -> None:
-    """Write message values (``value`` column) as text lines, one message each.
+def publish_messages(values: DataFrame, fmt: str = "text", **options: str) -> None:
+    """Send the ``value`` column to the control topic, one message a row and without a key.
 
-    On a cluster with the Kafka connector the same frame goes to
-    ``df.write.format("kafka").option("topic", ...)``; a frame without a
-    ``key`` column is sent without a message key.
+    ``fmt`` and ``options`` name the topic: a folder (``path``) of text files, or
+    any other sink of Spark, such as ``kafka`` with its servers and ``topic``.
     """
-    values.select("value").write.mode("overwrite").text(path)
-
-
-def table_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
+    values.select("value").write.format(fmt).options(**options).mode("append").save()

@@ -64,6 +64,18 @@ def read_table_stream(spark: SparkSession, path: str, name: str, schema,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path)
 
 
+def append_stream(stream: DataFrame, root: str) -> DataFrame:
+    """Write all that ``stream`` has waiting to a table under ``root`` and return that table.
+
+    Run it again with the same ``root`` to go on after the last batch.
+    """
+    out = os.path.join(root, "rows")
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "checkpoint"))
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(out)
+
+
 def _is_dir(spark: SparkSession, target: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(target)
