@@ -155,6 +155,24 @@ def security_exposure(values: DataFrame, prices: DataFrame) -> DataFrame:
     return held.join(prices.select("sec_id", "price"), "sec_id", "left")
 
 
+def profit_against_cost(live: DataFrame, prices: DataFrame, costs: DataFrame) -> DataFrame:
+    """Market value of each entity's live positions against what these versions of them cost.
+
+    Positions without a price or a cost are counted in ``unvalued`` and left out of the sums.
+    """
+    cost = costs.select(F.col("position_seq").alias("seq"), "cost_price")
+    held = live.join(cost, "seq", "left").join(prices.select("sec_id", "price"), "sec_id", "left")
+    valued = F.col("price").isNotNull() & F.col("cost_price").isNotNull()
+
+    def total(price: Column) -> Column:
+        return F.coalesce(F.sum(F.when(valued, price * F.col("fx") * F.col("quantity"))), F.lit(0.0)) + F.lit(0.0)
+
+    return held.groupBy("legal_entity_id").agg(
+        F.count("*").alias("positions"), F.count_if(~valued).alias("unvalued"),
+        total(F.col("price")).alias("market_value"), total(F.col("cost_price")).alias("cost"),
+        total(F.col("price") - F.col("cost_price")).alias("profit"))
+
+
 def entity_currency_exposure(values: DataFrame) -> DataFrame:
     """Live value and exposure per entity and normalised position currency."""
     code = F.upper(F.trim(F.col("ccy")))

@@ -9,7 +9,7 @@ from markbook.operators import portfolio
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
 from markbook.sources.sinks import tables_root, write_table
-from markbook.sources.tables import EventLog, read_events
+from markbook.sources.tables import EventLog, read_events, read_table
 
 
 def current_portfolio_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +82,12 @@ def security_exposure(spark: SparkSession, path: str) -> DataFrame:
     return portfolio.security_exposure(p.position_values, p.latest_prices)
 
 
+def profit_against_cost(spark: SparkSession, path: str) -> DataFrame:
+    """Unrealised profit or loss of each entity's live positions."""
+    p = Pipeline.load(spark, path)
+    return portfolio.profit_against_cost(p.live, p.latest_prices, read_table(spark, path, "position_costs"))
+
+
 def entity_currency_exposure(spark: SparkSession, path: str) -> DataFrame:
     """Live value and exposure per entity and position currency."""
     return portfolio.entity_currency_exposure(Pipeline.load(spark, path).position_values)
@@ -94,6 +100,15 @@ SELECT legal_entity_id, 0.0 AS pnl, 0.0 AS gmv, 0.0 AS lmv, 0.0 AS smv,
        arg_min(event_time, seq) AS created_on_time, COUNT(*) AS openings
 FROM opens GROUP BY legal_entity_id""")
 PORTFOLIO_RUNNING_TOTALS_SQL = with_ctes(*_ALL, select="SELECT * FROM running")
+PROFIT_AGAINST_COST_SQL = with_ctes(*_ALL, """
+held AS (
+  SELECT v.*, t.price, c.cost_price, t.price IS NOT NULL AND c.cost_price IS NOT NULL AS valued
+  FROM live v LEFT JOIN latest t USING (sec_id) LEFT JOIN position_costs c ON c.position_seq = v.seq)""", select="""
+SELECT legal_entity_id, COUNT(*) AS positions, COUNT(*) FILTER (WHERE NOT valued) AS unvalued,
+       COALESCE(SUM(price * fx * quantity) FILTER (WHERE valued), 0.0) AS market_value,
+       COALESCE(SUM(cost_price * fx * quantity) FILTER (WHERE valued), 0.0) AS cost,
+       COALESCE(SUM((price - cost_price) * fx * quantity) FILTER (WHERE valued), 0.0) AS profit
+FROM held GROUP BY legal_entity_id""")
 PORTFOLIO_SIGNED_FLOW_SQL = with_ctes(*_ALL, select="""
 SELECT legal_entity_id,
        SUM(CASE WHEN is_deleted THEN -pnl ELSE pnl END) AS pnl,

@@ -23,6 +23,7 @@ PORTFOLIO_OPENINGS = _struct(("seq", LongType()), ("event_time", TimestampNTZTyp
 LOAD_MESSAGES = _struct(("seq", LongType()), ("event_time", TimestampNTZType()),
                         ("msg_partition", IntegerType()), ("msg_offset", LongType()),
                         ("value", StringType()))
+POSITION_COSTS = _struct(("position_seq", LongType()), ("cost_price", DoubleType()))
 FEED_LINES = _struct(("line_id", LongType()), ("feed", StringType()), ("file_name", StringType()),
                      ("line_no", IntegerType()), ("landed_time", TimestampNTZType()),
                      ("line", StringType()))
@@ -39,6 +40,7 @@ INPUTS = {
     "delete_events": DELETE_EVENTS,
     "portfolio_openings": PORTFOLIO_OPENINGS,
     "load_messages": LOAD_MESSAGES,
+    "position_costs": POSITION_COSTS,
     "feed_lines": FEED_LINES,
     "job_polls": JOB_POLLS,
     "job_details": JOB_DETAILS,

@@ -8,7 +8,7 @@ import pytest
 from markbook.session import build_session
 
 TABLES = ("price_ticks", "position_events", "delete_events", "portfolio_openings", "load_messages",
-          "feed_lines", "job_polls", "job_details", "load_snapshots", "metric_samples")
+          "position_costs", "feed_lines", "job_polls", "job_details", "load_snapshots", "metric_samples")
 
 
 @pytest.fixture(scope="session")
