@@ -6,9 +6,10 @@ classes of their own; the others are classed by their ending. Words that the
 corpus lacks share one place in each class, so the probabilities of all words
 add up to one.
 
-Word counts cover every training document. The network (a GRU in numpy) is
-trained by truncated backpropagation on a fixed share of them, in every
-partition at once; after each round the partitions' weights are averaged.
+Word counts cover every training document, and so does the network (a GRU in
+numpy): the documents are dealt over a few rounds of truncated backpropagation,
+which runs in every partition at once; after each round the partitions' weights
+are averaged.
 Scoring carries the network's state from window to window through each
 document.
 """
@@ -30,7 +31,7 @@ from markbook.llm.words import Words, slices, words_of
 HIDDEN = 24
 WORD_CLASSES, ENDING_CLASSES = 64, 62     # besides one class for the end and one for other endings
 FREQUENT = 100_000                        # words whose counts travel to every task
-TRAIN_SHARE, ROUNDS = 16, 3               # one training document in 16 trains the network, over three rounds
+ROUNDS = 3                                # each training document trains the network in one of them
 LANES, WINDOW = 32, 16
 SCORED_ROWS = 16_384                      # outputs held at a time while scoring
 END = np.uint64(0)                        # the hash that stands for the end of a document
@@ -145,38 +146,45 @@ class RecurrentModel:
 
     def gradients(self, h: np.ndarray, last: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Backpropagation through one window (classes by step and lane): the last state and the gradients."""
-        held, states = [], []
-        for x in last:
-            h, kept = self.step(h * (x > 0)[:, None], x)
+        held, states, going = [], [], (last > 0).astype(np.float32)[:, :, None]
+        for x, on in zip(last, going):
+            h, kept = self.step(h * on, x)
             held.append(kept)
             states.append(h)
-        every, target = np.concatenate(states), following.ravel()
-        scores = every @ self.output + self.bias
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        scores /= scores.sum(axis=1, keepdims=True)
-        scores[np.arange(len(target)), target] -= 1
-        scores /= len(target)
-        back = (scores @ self.output.T).reshape(len(last), -1, HIDDEN)
-        d_inputs, d_state = np.zeros_like(self.inputs), np.zeros_like(self.state)
+        every, target, rows = np.concatenate(states), following.ravel(), np.arange(following.size)
+        scores = every @ self.output
+        scores += self.bias
+        scores -= scores.max(axis=1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True) * len(target)
+        scores[rows, target] -= np.float32(1 / len(target))
+        d_output, d_bias = every.T @ scores, scores.sum(axis=0)
+        back = (scores @ self.output.T).reshape(*last.shape, HIDDEN)
+        before, keep, reset, new, own = (np.stack([kept[i] for kept in held]) for i in (0, 2, 3, 4, 5))
+        by_new = (1 - keep) * (1 - new * new)
+        # What a change of the state does to the three gates' inputs from the state before.
+        slopes = np.stack([(before - new) * keep * (1 - keep), by_new * own * reset * (1 - reset), by_new * reset], axis=2)
+        d_own, onward = np.empty_like(slopes), self.state.T.copy()
         carried = np.zeros_like(h)
         for t in range(len(last) - 1, -1, -1):
-            before, x, keep, reset, new, own = held[t]
-            d = back[t] + carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (before - new) * keep * (1 - keep)
-            d_reset = d_new * own * reset * (1 - reset)
-            np.add.at(d_inputs, x, np.concatenate([d_keep, d_reset, d_new], axis=1))
-            d_own = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            d_state += before.T @ d_own
-            carried = (d * keep + d_own @ self.state.T) * (x > 0)[:, None]
-        return h, [d_inputs, d_state, every.T @ scores, scores.sum(axis=0)]
+            back[t] += carried
+            np.multiply(back[t][:, None], slopes[t], out=d_own[t])
+            carried = (back[t] * keep[t] + d_own[t].reshape(-1, 3 * HIDDEN) @ onward) * going[t]
+        d_state = before.reshape(-1, HIDDEN).T @ d_own.reshape(-1, 3 * HIDDEN)
+        d_own[:, :, 2] = back * by_new
+        read = np.zeros_like(scores)
+        read[rows, last.ravel()] = 1
+        return h, [read.T @ d_own.reshape(-1, 3 * HIDDEN), d_state, d_output, d_bias]
 
     def train(self, classes: np.ndarray, rate: float = 0.01) -> None:
-        """One pass of truncated backpropagation over a row of documents, each ended by class 0."""
+        """One pass of truncated backpropagation over a row of documents, each ended by class 0.
+
+        The row is cut into lanes of one length; its first words fill up the last lane.
+        """
         lanes = max(1, min(LANES, len(classes) // (4 * WINDOW)))
-        length = len(classes) // lanes
-        following = classes[:lanes * length].reshape(lanes, length).T
-        last = np.vstack([np.zeros((1, lanes), dtype=np.int64), following[:-1]])
+        length = -(-len(classes) // lanes)
+        following = np.resize(classes, (lanes, length)).T
+        last = np.vstack([np.zeros((1, lanes), dtype=classes.dtype), following[:-1]])
         h = np.zeros((lanes, HIDDEN), dtype=np.float32)
         mean = [np.zeros_like(w) for w in self.weights()]
         square = [np.zeros_like(w) for w in self.weights()]
@@ -232,7 +240,7 @@ def _trainer(vocabulary, flat: np.ndarray):
         found = []
         for part in (s for b in batches for s in slices(b)):
             words = words_of(part.column("text"))
-            found.append(_with_ends(vocabulary.value.classes(words), words.bounds, 0)[0])
+            found.append(_with_ends(vocabulary.value.classes(words), words.bounds, 0)[0].astype(np.uint8))
         if found:
             model, classes = RecurrentModel(vocabulary.value.mass), np.concatenate(found)
             model.load(flat)
@@ -257,8 +265,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_model(docs: DataFrame, vocabulary, mass: np.ndarray) -> RecurrentModel:
-    """Train in all partitions at once and average, once in each round."""
-    model, turn = RecurrentModel(mass), F.pmod(F.xxhash64("doc_id"), F.lit(TRAIN_SHARE * ROUNDS))
+    """Train in all partitions at once and average, once in each round; every document has its turn."""
+    model, turn = RecurrentModel(mass), F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
     for k in range(ROUNDS):
         sums = (docs.filter(turn == k).select("text").mapInArrow(_trainer(vocabulary, model.flat()), "total binary, size long")
                 .repartition(8).mapInArrow(_add_up, "total binary, size long").collect())

@@ -155,6 +155,16 @@ def test_language_model_counts(docs, rows, nothing):
     assert {r["n_known"] for r in language_model.score_documents(docs, nothing).collect()} == {0}
 
 
+def test_every_document_trains_the_network(spark):
+    nothing = np.zeros(0, dtype=np.uint64)
+    known = language_model.Vocabulary(np.array([language_model.END]), np.array([0]), np.ones(65536, dtype=np.int64),
+                                      np.array([2.0, 50.0]), nothing, nothing)
+    start, shared = language_model.RecurrentModel(known.mass).flat(), spark.sparkContext.broadcast(known)
+    for i in range(5):
+        alone = spark.createDataFrame([(i, prose(i, 40))], "doc_id long, text string")
+        assert not np.array_equal(language_model.train_model(alone, shared, known.mass).flat(), start)
+
+
 def test_near_duplicates(docs, rows, nothing):
     def grams(text):
         w = (text or "").encode().lower().split()
