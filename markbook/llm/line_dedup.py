@@ -1,31 +1,28 @@
-"""Passages that repeat across documents, found by winnowing over line hashes.
-
-A line ends at a line break or at the end of a sentence. Every line is hashed;
-every ``GRAM`` lines in a row form a gram; the smallest gram of each window of
-``WINDOW`` grams is a fingerprint. Two documents that share
-``GRAM + WINDOW - 1`` lines in a row are thus sure to share a fingerprint. Each
-later fingerprint meets the first document that holds it. A place where two
-fingerprints agree, or one of ``MARK_CHARS`` characters, is a match (short
-phrases meet by chance everywhere); it is extended both ways, and runs that are
-long enough are deleted from the later document. The first copy of every
-passage stays.
+"""Passages that repeat across documents, found by hashes of runs of lines.
+
+A line ends at a line break or at the end of a sentence. From every line on,
+and up to every line, the shortest run of lines with at least ``MIN_CHARS``
+characters is hashed. A run that an earlier document, or an earlier place of
+the same one, holds too is deleted. Every line of a longer shared passage lies
+in such a run, so passages are found whole, however long their lines are and
+whichever documents hold parts of them. The first copy of every passage stays.
+
+Blanks around a line do not tell copies apart. They count as characters only
+where both copies have them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_, or_
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.llm.storage import documents, stored
 
-GRAM = 2
-WINDOW = 3
 MIN_CHARS = 150
-MARK_CHARS = 50
+NEAR = 4           # runs of so many lines are measured without a loop
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 MARK = "\ufdd0"    # a code point that is reserved and never stands for a character
 
@@ -44,78 +41,57 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def _fingerprints() -> Column:
-    """Grams of a document's lines that are the smallest of some window, as (gram, at, chars).
+def _reach(i: Column, step: int) -> Column:
+    """How many lines from number ``i`` on (back for a ``step`` of -1) hold MIN_CHARS; null if the text ends before.
 
-    Windows that reach over an end of the text count as well.
+    Every line but a text's last has a character, so one more line than MIN_CHARS is always enough.
     """
-    places = F.sequence(F.lit(0), F.greatest(F.size("hashes") - GRAM, F.lit(0)))
-    grams = F.transform(places, lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(GRAM)]))
-
-    def choose(grams: Column) -> Column:
-        def smallest(g: Column, i: Column) -> Column:
-            windows = [[F.coalesce(g <= F.get(grams, i + k), F.lit(True)) for k in range(start, start + WINDOW) if k]
-                       for start in range(1 - WINDOW, 1)]
-            return reduce(or_, [reduce(and_, window) for window in windows])
-
-        marked = F.transform(grams, lambda g, i: F.when(smallest(g, i), F.struct(
-            g.alias("gram"), i.alias("at"),
-            sum((F.coalesce(F.get("chars", i + k), F.lit(0)) for k in range(GRAM)), F.lit(0)).alias("chars"))))
-        return F.filter(marked, lambda m: m.isNotNull())
-
-    return _with(grams, choose)
+    if step > 0:
+        lines = F.slice("sizes", i + 1, MIN_CHARS + 1)
+    else:
+        lines = F.reverse(F.slice("sizes", F.greatest(i - MIN_CHARS, F.lit(0)) + 1, F.least(i, F.lit(MIN_CHARS)) + 1))
+    found = F.aggregate(
+        lines, F.struct(F.lit(0).alias("chars"), F.lit(0).alias("lines")),
+        lambda run, size: F.when(run["chars"] >= MIN_CHARS, run).otherwise(
+            F.struct((run["chars"] + size).alias("chars"), (run["lines"] + 1).alias("lines"))),
+        lambda run: F.when(run["chars"] >= MIN_CHARS, run["lines"]))
+    sums = list(accumulate(F.get("sizes", i + step * k) for k in range(NEAR)))
+    for k in range(NEAR, 0, -1):
+        found = F.when(sums[k - 1] >= MIN_CHARS, F.lit(k)).otherwise(found)
+    return found
 
 
 def _runs() -> Column:
-    """Runs of lines that equal the source's lines ``shift`` further on, as (start, end), if long enough.
+    """The shortest runs from each line on and up to each line, as (gram, at, lines); a run that is both comes once."""
+    def run(at: Column, lines: Column) -> Column:
+        return F.struct(F.xxhash64(F.slice("hashes", at + 1, lines)).alias("gram"), at.alias("at"), lines.alias("lines"))
 
-    ``hashes`` and ``chars`` hold the document's lines from number ``low`` on.
-    """
-    def there(i: Column) -> Column:
-        return F.get("source_hashes", i + F.col("low") + F.col("shift"))
-
-    # The places where both texts differ, and the ends, part the runs.
-    differing = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
-                         lambda i: ~F.coalesce(F.get("hashes", i) == there(i), F.lit(False)))
-    breaks = F.concat(F.array(F.lit(-1)), differing, F.array(F.size("hashes")))
-
-    def between(breaks: Column) -> Column:
-        runs = F.transform(breaks, lambda b, i: F.struct((b + 1).alias("start"), F.get(breaks, i + 1).alias("end")))
-        long_enough = F.filter(F.filter(runs, lambda r: r["end"] > r["start"]), lambda r: F.aggregate(
-            F.slice("chars", r["start"] + 1, r["end"] - r["start"]), F.lit(0), lambda n, x: n + x) >= MIN_CHARS)
-        return F.transform(long_enough, lambda r: F.struct((r["start"] + F.col("low")).alias("start"),
-                                                           (r["end"] + F.col("low")).alias("end")))
-
-    return _with(breaks, between)
+    onward = F.transform("onward", lambda n, i: F.when(n.isNotNull(), run(i, n)))
+    back = F.transform("back", lambda n, i: F.when(F.get("onward", i - n + 1) != n, run(i - n + 1, n)))
+    return F.filter(F.concat(onward, back), lambda r: r.isNotNull())
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document (doc_id, text) the numbers of the lines in runs that an earlier place holds: doc_id, repeated."""
-    hashed = stored(docs.select("doc_id", _lines(F.col("text")).alias("lines")).select(
+    def size(line: Column) -> Column:
+        """A line's characters without outer blanks, but with the one after a sentence."""
+        return F.length(F.trim(line)) + F.substring(F.trim(line), -1, 1).isin(".", "!", "?").cast("int")
+
+    hashed = docs.select("doc_id", _lines(F.col("text")).alias("lines")).select(
         "doc_id", F.transform("lines", lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
-        F.transform("lines", F.length).alias("chars")), "line-hashes")
-    marks = stored(hashed.select("doc_id", F.explode(_fingerprints()).alias("m")).select("doc_id", "m.*"),
-                   "fingerprints")
-    first = stored(marks.groupBy("gram").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
-                   .filter("n > 1").select("gram", F.col("first.doc_id").alias("source_id"),
-                                           F.col("first.at").alias("source_at")), "first-fingerprints")
-    same_doc = F.col("doc_id") == F.col("source_id")
-    shifts = (marks.join(first, "gram").withColumn("shift", F.col("source_at") - F.col("at"))
-              .filter(~same_doc | (F.col("shift") < 0)).groupBy("doc_id", "source_id", "shift")
-              .agg(F.count("*").alias("agreeing"), F.max("chars").alias("longest"))
-              .filter((F.col("agreeing") > 1) | (F.col("longest") >= MARK_CHARS)).drop("agreeing", "longest"))
-    lengths = hashed.groupBy(F.col("doc_id").alias("source_id")).agg(F.max(F.size("hashes")).alias("source_size"))
-    # Only lines that lie beside the source's travel to it: a long text can meet many short ones.
-    low = F.greatest(-F.col("shift"), F.lit(0))
-    beside = F.greatest(F.col("source_size") - F.col("shift") - F.col("low"), F.lit(0))
-    parts = (stored(shifts.join(lengths, "source_id"), "shifts").withColumn("low", low).join(hashed, "doc_id")
-             .select("doc_id", "source_id", "shift", "low", F.slice("hashes", F.col("low") + 1, beside).alias("hashes"),
-                     F.slice("chars", F.col("low") + 1, beside).alias("chars")))
-    source = hashed.select(F.col("doc_id").alias("source_id"), F.col("hashes").alias("source_hashes"))
-    runs = parts.join(source, "source_id").select("doc_id", _runs().alias("runs")).filter(F.size("runs") > 0)
-    numbers = F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["end"] - 1)))
-    return runs.select("doc_id", numbers.alias("numbers")).groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("numbers")))).alias("repeated"))
+        F.transform("lines", size).alias("bare"),
+        F.transform("lines", lambda x: F.greatest(F.length(x), size(x))).alias("full"))
+    measures = F.when(F.col("bare") == F.col("full"), F.array("bare")).otherwise(F.array("bare", "full"))
+    reaches = hashed.select("doc_id", "hashes", F.explode(measures).alias("sizes")).select(
+        "doc_id", "hashes", F.transform("sizes", lambda _, i: _reach(i, 1)).alias("onward"),
+        F.transform("sizes", lambda _, i: _reach(i, -1)).alias("back"))
+    runs = stored(reaches.select("doc_id", F.explode(_runs()).alias("r")).select("doc_id", "r.*"), "line-runs")
+    first = stored(runs.groupBy("gram").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").select("gram", "first"), "first-runs")
+    later = runs.join(first, "gram").filter(F.struct("doc_id", "at") > F.col("first")).select("doc_id", "at", "lines")
+    numbers = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("lines") - 1))
+    return later.repartition("doc_id").select("doc_id", numbers.alias("number")).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("number")).alias("repeated"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

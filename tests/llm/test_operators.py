@@ -108,6 +108,23 @@ def test_line_dedup_keeps_one_copy(spark, docs, rows, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def lines_of(seed, *sizes):
+    """Made-up sentences of so many words."""
+    return [prose(1000 * seed + i, n).replace(".", "") + ". " for i, n in enumerate(sizes)]
+
+
+def without_repeats(spark, texts):
+    table = spark.createDataFrame(list(enumerate("".join(t) for t in texts)), "doc_id long, text string")
+    return [r["text"] for r in sorted(line_dedup.remove_repeated_lines(table).collect())]
+
+
+def test_line_dedup_finds_passages_of_few_long_lines(spark):
+    shared = [lines_of(i, *[60] * (1 + i % 3)) for i in range(12)]
+    around = [[lines_of(100 + 50 * k + i, *[6] * 9) for i in range(12)] for k in range(2)]
+    texts = [own[:4] + s + own[4:] for side in around for own, s in zip(side, shared)]
+    assert without_repeats(spark, texts) == ["".join(t) for t in texts[:12] + around[1]]
+
+
 def test_languages(spark, docs, nothing):
     rows = [(i, prose(i, 80), "aa") for i in range(30)] + [(i, prose(i, 80)[::-1].replace("a", "ø"), "bb") for i in range(30, 60)]
     examples = spark.createDataFrame(rows + [(99, "x y z", None)], "doc_id long, text string, lang string")
