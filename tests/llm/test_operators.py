@@ -125,6 +125,13 @@ def test_line_dedup_finds_passages_of_few_long_lines(spark):
     assert without_repeats(spark, texts) == ["".join(t) for t in texts[:12] + around[1]]
 
 
+def test_line_dedup_sees_past_documents_with_short_phrases(spark):
+    shared, own = lines_of(1, *[8] * 6), lines_of(2, *[8] * 8)
+    phrases = [x for i in range(5) for x in (*shared[i:i + 2], own[i])]
+    texts = [phrases, [own[5], *shared, own[6]], [own[7], *shared]]
+    assert without_repeats(spark, texts) == ["".join(phrases), "".join(texts[1]), own[7]]
+
+
 def test_languages(spark, docs, nothing):
     rows = [(i, prose(i, 80), "aa") for i in range(30)] + [(i, prose(i, 80)[::-1].replace("a", "ø"), "bb") for i in range(30, 60)]
     examples = spark.createDataFrame(rows + [(99, "x y z", None)], "doc_id long, text string, lang string")
