@@ -132,6 +132,32 @@ def test_line_dedup_sees_past_documents_with_short_phrases(spark):
     assert without_repeats(spark, texts) == ["".join(phrases), "".join(texts[1]), own[7]]
 
 
+def test_line_dedup_keeps_no_copy_around_short_lines(spark):
+    shared = [lines_of(i, 16, 2, 2, 16) for i in range(12)]
+    around = [[lines_of(100 + 50 * k + i, 7, 7) for i in range(12)] for k in range(2)]
+    texts = [own[:1] + s + own[1:] for side in around for own, s in zip(side, shared)]
+    assert without_repeats(spark, texts) == ["".join(t) for t in texts[:12] + around[1]]
+
+
+def test_line_dedup_equals_brute_force(spark):
+    rng = random.Random(6)
+    known = lines_of(3, *[rng.choice((1, 3, 9, 20, 40)) for _ in range(12)])
+    texts = [[rng.choice(known) for _ in range(rng.randint(1, 12))] for _ in range(60)]
+    expected = []
+    for d, text in enumerate(texts):
+        gone = set()
+        for e in range(d + 1):
+            for i in range(len(text)):
+                for j in range(i if e == d else len(texts[e])):
+                    n = 0
+                    while i + n < len(text) and j + n < len(texts[e]) and text[i + n] == texts[e][j + n]:
+                        n += 1
+                    if sum(map(len, text[i:i + n])) >= line_dedup.MIN_CHARS:
+                        gone.update(range(i, i + n))
+        expected.append("".join(x for i, x in enumerate(text) if i not in gone))
+    assert without_repeats(spark, texts) == expected
+
+
 def test_languages(spark, docs, nothing):
     rows = [(i, prose(i, 80), "aa") for i in range(30)] + [(i, prose(i, 80)[::-1].replace("a", "ø"), "bb") for i in range(30, 60)]
     examples = spark.createDataFrame(rows + [(99, "x y z", None)], "doc_id long, text string, lang string")
