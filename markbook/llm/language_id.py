@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.storage import bounded_sample, documents, remainder
 
-LEARNED_DOCUMENTS = 6_000
+LEARNED_DOCUMENTS = 6_000    # dealt evenly over the languages; rare ones are learned whole
 PROFILE = 300
 UNDETERMINED = "und"
 _LETTERS = np.fromiter((chr(i).isalpha() for i in range(0x110000)), dtype=bool, count=0x110000)
@@ -99,15 +99,15 @@ def _predictor(shared):
 def identify_languages(docs: DataFrame, examples: DataFrame, at_most: int = LEARNED_DOCUMENTS) -> DataFrame:
     """Predict the language of every document from profiles of ``examples`` (doc_id, text, lang).
 
-    About ``at_most`` examples are learned from; rows without a language are
-    ignored. Returns doc_id, lang_pred and score (0 to 1, higher is nearer).
+    About ``at_most`` examples are learned from, an equal part for each language
+    that has so many; rows without a language are ignored. Returns doc_id, lang_pred and score (0 to 1, higher is nearer).
     Texts that are null or have no letter get ``und`` and 0, as all do without
     examples. Equally near languages go to the first by name. Repeated rows are
     predicted each. Other columns are ignored; an empty table gives an empty
     result.
     """
     known = examples.filter("lang is not null").select("doc_id", "lang", "text")
-    rows = bounded_sample(known, "doc_id", at_most).select("lang", "text").toLocalIterator()
+    rows = bounded_sample(known, "doc_id", at_most, "lang")[0].select("lang", "text").toLocalIterator()
     shared = docs.sparkSession.sparkContext.broadcast(Profiles.learn(rows))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.session import scratch_path
 
+HASHES = 10**12
+
 
 def documents(spark: SparkSession, path: str) -> DataFrame:
     """The ``documents`` table landed under ``path``."""
@@ -31,12 +35,20 @@ def remainder(doc_id: str | F.Column, modulus: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus
 
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all rows if it has fewer.
+def bounded_sample(df: DataFrame, key: str, rows: int, label: str) -> tuple[DataFrame, dict[Any, float]]:
+    """About ``rows`` rows of ``df``, and the share of each label's rows that was drawn; all rows if it has fewer.
 
-    The choice depends only on the keys and the row count, so reruns agree.
+    Every label gets an equal part of ``rows``, and what rare ones leave goes to
+    the others. A label with fewer rows than its part is thus drawn whole,
+    however large the table. Rows are chosen by a hash of ``key``, so reruns agree.
     """
-    total = df.count()
-    if total <= rows:
-        return df
-    return df.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * rows / total))
+    counts = sorted(((r["count"], r[label]) for r in df.groupBy(label).count().collect()), key=lambda x: (x[0], str(x[1])))
+    left, shares = rows, {}
+    for i, (n, value) in enumerate(counts):
+        part = min(n, max(1, left // (len(counts) - i)))
+        left, shares[value] = left - part, part / n
+    thinned = [F.lit(x) for value, share in shares.items() if share < 1 for x in (value, int(HASHES * share))]
+    if not thinned:
+        return df, shares
+    limit = F.coalesce(F.element_at(F.create_map(*thinned), F.col(label)), F.lit(HASHES))
+    return df.filter(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(HASHES)) < limit), shares

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from markbook.llm.storage import bounded_sample, documents, remainder
 
-EXAMPLES = 10_000      # about so many labelled rows are learned from
+EXAMPLES = 10_000      # about so many labelled rows are learned from, half of them toxic if there are as many
 NEIGHBOURS = 15
 BLOCK = 64
 PREFIXES = range(4, 9)
@@ -55,7 +55,8 @@ class ExampleIndex:
     highest: np.ndarray     # terms x blocks, the largest weight in each block
     toxic: np.ndarray       # the examples' labels
     ids: np.ndarray         # the examples' doc_ids
-    base_rate: float        # share of toxic ones among examples without any term
+    base_rate: float        # share of toxic ones among texts without any term
+    votes: tuple[float, float] = (1.0, 1.0)    # what a clean and a toxic example count
 
     def vector(self, counts: Counter, known: dict[bytes, tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
         """A text's terms and their normalised TF-IDF weights. ``known`` caches the terms of words."""
@@ -86,13 +87,17 @@ class ExampleIndex:
         """The share of toxic votes, from 0 to 1."""
         if not neighbours:
             return self.base_rate
-        toxic = sum(s * float(self.toxic[i]) for s, i in neighbours)
-        total = sum(s for s, _ in neighbours)
+        clean, toxic = (self.votes[k] * sum(s for s, i in neighbours if self.toxic[i] == k) for k in (0, 1))
+        total = clean + toxic
         return (toxic + PRIOR_WEIGHT * self.base_rate) / (total + PRIOR_WEIGHT)
 
 
-def build_index(examples: Iterable[tuple[int, str, int]]) -> ExampleIndex:
-    """Index labelled texts (doc_id, text, toxic 0 or 1); of equal texts the first."""
+def build_index(examples: Iterable[tuple[int, str, int]], votes: tuple[float, float] = (1.0, 1.0)) -> ExampleIndex:
+    """Index labelled texts (doc_id, text, toxic 0 or 1); of equal texts the first.
+
+    ``votes`` says how many texts a clean and a toxic example stand for, if one
+    kind was drawn more often than the other.
+    """
     given = sorted(((int(i), text or "", int(toxic)) for i, text, toxic in examples), reverse=True)
     rows = sorted({row[1]: row for row in given}.values())
     marks: Counter = Counter()
@@ -109,8 +114,10 @@ def build_index(examples: Iterable[tuple[int, str, int]]) -> ExampleIndex:
 
     def surprise(term: str, n: int) -> float:
         """How unlikely so many toxic texts are by chance, as a negative logarithm; 0 if no more than expected."""
-        expected = share * (n + others[term])
-        return n * math.log(n / expected) - (n - expected) if n > expected else 0.0
+        clean, every = others[term], n + others[term]
+        if n <= share * every:
+            return 0.0
+        return n * math.log(n / (share * every)) + (clean * math.log(clean / ((1 - share) * every)) if clean else 0.0)
 
     # With more terms to choose from, more of them stand out by chance, so each has to stand out further.
     chosen = sorted(t for t, n in marks.items() if surprise(t, n) >= needed)
@@ -118,9 +125,9 @@ def build_index(examples: Iterable[tuple[int, str, int]]) -> ExampleIndex:
     idf = np.array([math.log((len(rows) + 1) / (marks[t] + others[t] + 1)) for t in chosen])
     blocks = max(1, -(-len(rows) // BLOCK))
     index = ExampleIndex(terms, idf, np.zeros((len(terms), blocks, BLOCK), dtype=np.float32), np.zeros((0, blocks)),
-                         np.array([r[2] for r in rows]), np.array([r[0] for r in rows], dtype=np.int64), 0.0)
+                         np.array([r[2] for r in rows]), np.array([r[0] for r in rows], dtype=np.int64), 0.0, votes)
     known: dict[bytes, tuple[int, ...]] = {}
-    votes = [1.0, 0.5]
+    unmarked = [1.0, 0.5]
     place = 0
     kept = []
     for example, (_, text, toxic) in enumerate(rows):
@@ -130,13 +137,13 @@ def build_index(examples: Iterable[tuple[int, str, int]]) -> ExampleIndex:
             kept.append(example)
             place += 1
         else:
-            votes[0] += 1
-            votes[1] += toxic
+            unmarked[0] += votes[toxic]
+            unmarked[1] += votes[toxic] * toxic
     blocks = max(1, -(-place // BLOCK))
     index.weights = index.weights[:, :blocks].copy()
     index.highest = index.weights.max(axis=2)
     index.toxic, index.ids = index.toxic[kept], index.ids[kept]
-    index.base_rate = min(0.49, votes[1] / votes[0])
+    index.base_rate = min(0.49, unmarked[1] / unmarked[0])
     return index
 
 
@@ -162,14 +169,17 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, at_most: int = EXAMPLES
     """Score every document by its nearest labelled examples.
 
     ``examples`` has doc_id, text and toxic (0 or 1; rows with null are
-    ignored); about ``at_most`` of them are learned from. Returns doc_id, score
+    ignored); about ``at_most`` of them are learned from, toxic and clean ones in
+    equal parts if there are enough, and each counts for the rows it stands for. Returns doc_id, score
     (0 to 1) and evidence (the neighbours' doc_ids, nearest first). Texts
     without any marked term, empty and null ones included, get the base rate.
     Repeated rows are scored each. Without examples every score is low. Other
     columns are ignored; an empty table gives an empty result.
     """
     labelled = examples.filter("toxic is not null and doc_id is not null").select("doc_id", "text", "toxic")
-    index = build_index(bounded_sample(labelled, "doc_id", at_most).toLocalIterator())
+    sample, shares = bounded_sample(labelled, "doc_id", at_most, "toxic")
+    most = max(shares.values(), default=1.0)
+    index = build_index(sample.toLocalIterator(), (most / shares.get(0, most), most / shares.get(1, most)))
     shared = docs.sparkSession.sparkContext.broadcast(index)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

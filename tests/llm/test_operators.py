@@ -169,6 +169,20 @@ def test_languages(spark, docs, nothing):
     assert {r["lang_pred"] for r in language_id.identify_languages(test, examples.limit(0)).collect()} == {"und"}
 
 
+def test_rare_labels_are_learned_from_large_tables(spark):
+    # Made-up texts and labels.
+    rows = [(i, prose(i, 20) + (" grumbo" if i % 250 == 0 else ""), int(i % 250 == 0)) for i in range(3000)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    test = spark.createDataFrame([(1, prose(5000, 20) + " grumbo"), (2, prose(5001, 20))], "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(test, examples, at_most=200).collect()}
+    assert scores[1] > 0.5 > scores[2] and scores[2] < 0.05
+    rows = [(i, "øyø ñuñ øñø" if i % 300 == 0 else prose(i, 20), "bb" if i % 300 == 0 else "aa") for i in range(3000)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    test = spark.createDataFrame([(1, "ñuñ øyø"), (2, prose(5001, 20))], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(test, examples, at_most=60).collect()}
+    assert found == {1: "bb", 2: "aa"}
+
+
 def test_direct_codes_give_single_ids():
     ids = np.random.default_rng(2).choice([0, 1, 255, 256, 49407, 2**20, 2**32 - 1], 3000).astype(np.uint32)
     codes = token_codes.DirectCodes.encode(ids)
