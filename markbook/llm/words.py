@@ -76,14 +76,22 @@ class Words:
     data: np.ndarray     # the texts' bytes
 
 
-def words_of(column: pa.Array) -> Words:
-    """Find and hash every word of a text column without nulls."""
+def run_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``codes[start:stop]``, the same wherever the run stands."""
+    power, inverse = _power_tables(len(codes))
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * power[:len(codes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * inverse[starts])
+
+
+def words_of(column: pa.Array, breaks: np.ndarray = _WHITE) -> Words:
+    """Find and hash every word of a text column without nulls; ``breaks`` marks the bytes between words."""
     data, bounds = text_bytes(column)
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), np.zeros(len(column) + 1, dtype=np.int64), none, none, data)
-    solid = ~_WHITE[data]
+    solid = ~breaks[data]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]
@@ -92,11 +100,7 @@ def words_of(column: pa.Array) -> Words:
     opens[inner] = solid[inner]
     closes[inner - 1] = solid[inner - 1]
     starts, stops = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _power_tables(n)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * power[:n], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, bounds), starts, stops, data)
+    return Words(run_hashes(_BYTE_CODES[data], starts, stops), np.searchsorted(starts, bounds), starts, stops, data)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
