@@ -39,7 +39,8 @@ WORD_BREAK = 256                     # a code after the 256 byte values
 LAST_CLASSED = 0x32400               # letters, numbers and blanks all lie below this code point
 LETTER, NUMBER, BLANK = 1, 2, 3
 PAIR_SLOTS = 2**20
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
+SLICE_BYTES = 1_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -325,7 +326,7 @@ def codec(file: str) -> BytePairCodec:
 
 def _encoder(file: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (s for b in batches for s in slices(b)):
+        for part in (s for b in batches for s in slices(b, size=SLICE_BYTES)):
             ids, bounds = codec(file).encode(part.column("text"))
             data = ids.astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays(
@@ -350,11 +351,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def _decoder(file: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [codec(file).decode(np.frombuffer(x.as_buffer(), dtype="<u4")) for x in batch.column("ids")]
-            columns = {n: c for n, c in zip(batch.schema.names, batch.columns)}
-            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(texts, pa.binary()).cast(pa.string())],
-                                             names=[*columns, "text"])
+        for part in (s for b in batches for s in slices(b, "ids", SLICE_BYTES)):
+            texts = [codec(file).decode(np.frombuffer(x.as_buffer(), dtype="<u4")) for x in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary()).cast(pa.string())],
+                                             names=[*part.schema.names, "text"])
     return decode
 
 
