@@ -3,10 +3,10 @@
 * :func:`portfolio_totals` sums the live book per entity (a plain aggregate;
   partial aggregation handles a hot entity) and adds opened entities with
   zero measures through an outer join.
-* :func:`portfolio_running_totals` is aggregation with retraction: each
-  changelog row's contribution minus the previous contribution of the same
-  position key is a delta, and the totals are a running sum of deltas per
-  entity. Both steps are skew-safe ordered scans. Contributions are
+* :func:`portfolio_running_totals` is aggregation with retraction: what a
+  position adds after a change minus what it added before is a delta, and the
+  totals are a running sum of deltas per entity, a skew-safe ordered scan.
+  Contributions are
   ``DECIMAL(36, 9)`` so that deltas and their sums stay within 38 digits
   without losing scale: the sums telescope exactly, so an entity whose
   positions were all removed returns to exactly zero and the result does not
@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns
@@ -50,18 +50,32 @@ def _contribution(pnl: str, quantity: str) -> dict[str, Column]:
     return {m: c.cast(EXACT) for m, c in {"pnl": F.col(pnl), **exposure_columns(quantity)}.items()}
 
 
+def with_prior_values(changes: DataFrame, buckets: Buckets) -> DataFrame:
+    """A plain changelog with the value and quantity of each position before the change, found in the changelog."""
+    held = [F.when(~F.col("is_deleted"), F.col(c)).otherwise(F.lit(0.0)) for c in ("pnl", "quantity")]
+    return scan(changes, ["legal_entity_id", "sec_id"], "seq",
+                [("prior_pnl", held[0], "last"), ("prior_quantity", held[1], "last")], buckets)
+
+
+def contribution_deltas(changes: DataFrame) -> dict[str, Column]:
+    """By how much each change moves its entity's measures, in exact decimals; a tombstone leaves nothing."""
+    now, before = _contribution("pnl", "quantity"), _contribution("prior_pnl", "prior_quantity")
+    zero = F.lit(0).cast(EXACT)
+    return {m: (F.when(changes["is_deleted"], zero).otherwise(now[m])
+                - F.when(changes["prior_quantity"].isNull(), zero).otherwise(before[m])) for m in MEASURES}
+
+
 def portfolio_running_totals(changes: DataFrame, buckets: Buckets) -> DataFrame:
-    """One row per entity and changelog ``seq`` with the totals after it."""
-    # A position's value and quantity say all that it contributes; a tombstone contributes nothing.
-    held = changes.select("seq", "legal_entity_id", "sec_id", "event_time", *[
-        F.when(F.col("is_deleted"), F.lit(0.0)).otherwise(F.col(c)).alias(c) for c in ("pnl", "quantity")])
-    keyed = scan(held, ["legal_entity_id", "sec_id"], "seq",
-                 [("_pnl", "pnl", "last"), ("_quantity", "quantity", "last")], buckets)
-    now, before = _contribution("pnl", "quantity"), _contribution("_pnl", "_quantity")
-    deltas = keyed.select("legal_entity_id", "seq", "event_time", *[
-        (now[m] - F.coalesce(before[m], F.lit(0).cast(EXACT))).alias(m) for m in MEASURES])
-    per_seq = deltas.groupBy("legal_entity_id", "seq").agg(
+    """One row per entity and changelog ``seq`` with the totals after it.
+
+    ``changes`` has ``prior_pnl`` and ``prior_quantity``. Only a delete changes
+    several positions of an entity at once, so only tombstones are summed by ``seq``.
+    """
+    deltas = changes.select("legal_entity_id", "seq", "event_time", "is_deleted",
+                            *[d.alias(m) for m, d in contribution_deltas(changes).items()])
+    deleted = deltas.filter("is_deleted").groupBy("legal_entity_id", "seq").agg(
         F.first("event_time").alias("event_time"), *[F.sum(m).alias(m) for m in MEASURES])
+    per_seq = deltas.filter("NOT is_deleted").drop("is_deleted").unionByName(deleted)
     running = scan(per_seq, ["legal_entity_id"], "seq",
                    [(f"_run_{m}", m, "sum") for m in MEASURES], buckets, inclusive=True)
     return running.select("legal_entity_id", "seq", "event_time",
@@ -118,6 +132,66 @@ def upsert_if_newer(running: DataFrame) -> DataFrame:
                     *[f"u.{m}" for m in MEASURES]))
 
 
+def explain_value_changes(changes: DataFrame) -> DataFrame:
+    """Each entity's change in market value per day of event time, split by cause.
+
+    ``changes`` is the explained changelog. Every change moves the value of one
+    position from ``prior_pnl`` to ``pnl``; the three effects of an entity over all
+    days therefore add up to its market value now.
+    """
+    moved = contribution_deltas(changes)["pnl"]
+
+    def effect(cause: str) -> Column:
+        total = F.coalesce(F.sum(F.when(changes["cause"] == cause, moved)), F.lit(0))
+        return (total.cast("double") + F.lit(0.0)).alias(f"{cause}_effect")
+
+    return changes.groupBy("legal_entity_id", F.to_date("event_time").alias("value_date")).agg(
+        effect("price"), effect("position"), effect("delete"), F.count("*").alias("changes"))
+
+
+def exposure_by_currency_over_time(changes: DataFrame, buckets: Buckets) -> DataFrame:
+    """Each entity's closing book by position currency, on every day it changed.
+
+    A change takes a position out of its old currency and puts it into its new
+    one, so a position booked again in another currency moves between groups. Each
+    of the two sides belongs to the entity's next close by ``seq``. The sides
+    are summed per close and currency first; only those sums, a few for each
+    day and currency, are then added up from close to close.
+    """
+    codes = changes.withColumn("code", F.upper(F.trim("ccy"))).withColumn("prior_code", F.upper(F.trim("prior_ccy")))
+    held, was_held = ~F.col("is_deleted"), F.col("prior_quantity").isNotNull()
+    stays = held & was_held & F.col("code").eqNullSafe(F.col("prior_code"))    # all price moves, the bulk of the changes
+    measures = ("positions", *MEASURES)
+
+    def side(rows: DataFrame, code: str, positions: int, moved: dict[str, Column]) -> DataFrame:
+        return rows.select("legal_entity_id", "seq", F.col(code).alias("ccy_code"), F.lit(positions).cast("long").alias("positions"),
+                           *[c.cast(EXACT).alias(m) for m, c in moved.items()])
+
+    left = {m: -c for m, c in _contribution("prior_pnl", "prior_quantity").items()}
+    within = codes.filter(stays)
+    moved = (side(within, "code", 0, contribution_deltas(within))
+             .unionByName(side(codes.filter(held & ~stays), "code", 1, _contribution("pnl", "quantity")))
+             .unionByName(side(codes.filter(was_held & ~stays), "prior_code", -1, left)))
+    closes = changes.groupBy("legal_entity_id", F.to_date("event_time").alias("cob_date")).agg(F.max("seq").alias("close"))
+    marks = closes.select("legal_entity_id", F.col("close").alias("seq"), F.col("close").alias("mark"))
+    dated = scan(moved.withColumn("is_mark", F.lit(False)).unionByName(
+        marks.withColumn("is_mark", F.lit(True)), allowMissingColumns=True), ["legal_entity_id"], ["seq", "is_mark"],
+        [("close", "mark", "last")], buckets, reverse=True)
+    sums = dated.filter("NOT is_mark").groupBy("legal_entity_id", "close", "ccy_code").agg(
+        *[F.sum(m).cast("long" if m == "positions" else EXACT).alias(m) for m in measures])
+    groups = sums.select("legal_entity_id", "ccy_code").distinct()
+    every = closes.join(groups, "legal_entity_id").withColumnRenamed("ccy_code", "code")
+    same = ((every["legal_entity_id"] == sums["legal_entity_id"]) & (every["close"] == sums["close"])
+            & every["code"].eqNullSafe(sums["ccy_code"]))
+    upto = Window.partitionBy("legal_entity_id", "ccy_code").orderBy("close").rowsBetween(Window.unboundedPreceding, 0)
+    books = every.join(sums, same, "left").select(
+        every["legal_entity_id"], "cob_date", every["close"], F.col("code").alias("ccy_code"), *measures)
+    running = books.select("legal_entity_id", "cob_date", "ccy_code", *[F.sum(m).over(upto).alias(m) for m in measures])
+    return running.filter("positions > 0").select(
+        "legal_entity_id", "cob_date", "ccy_code", "positions",
+        *[(F.col(m).cast("double") + F.lit(0.0)).alias(m) for m in MEASURES])
+
+
 def daily_close_totals(running: DataFrame) -> DataFrame:
     """Each entity's last totals on each calendar day of event time."""
     last = F.max_by(F.struct("seq", *MEASURES), "seq")

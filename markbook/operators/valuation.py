@@ -3,11 +3,18 @@ retire deleted positions, and assemble the position changelog.
 
 * :func:`price_positions_asof` is a left as-of lookup of the last accepted
   tick of the security before the version, one ordered scan per security.
+* :func:`price_timeline` puts the accepted ticks of a security and both ends of
+  its versions in one order, in one scan. Every tick learns its number and the
+  price before it, every version the ticks and the prices at its two ends.
 * :func:`reprice_on_tick` pairs each accepted tick with the versions of its
-  security that are live at it. The ticks of a security are numbered and cut
-  into blocks; a version is live for a run of numbers and meets only the blocks
-  of that run. The compared pairs thus grow with the rows returned, and the
-  ticks of a hot security spread over many join keys.
+  security that are live at it. Numbered ticks are cut into blocks; a version is
+  live for a run of numbers and meets only the blocks of that run. The compared
+  pairs thus grow with the rows returned, and the ticks of a hot security spread
+  over many join keys.
+* :func:`explained_changelog` adds to each change what the position was worth
+  before it and what caused the change. A position's value before a tick is its
+  quantity at the security's previous price, so no change has to look for the
+  position's previous one in the changelog, the largest table of all.
 """
 
 from __future__ import annotations
@@ -16,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns, market_value
-from markbook.functions.ordered import Buckets, number_rows, scan
+from markbook.functions.ordered import Buckets, scan
 
 MAX_SEQ = 9_223_372_036_854_775_807
 TICKS_PER_BLOCK = 32
 CHANGELOG_COLUMNS = ("seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
                      "price", "pnl", "is_deleted")
+# The position just before a change (null if it wasn't held), and the change's cause.
+PRIOR_COLUMNS = ("prior_pnl", "prior_quantity", "prior_ccy", "cause")
 
 
 def price_positions_asof(versions: DataFrame, accepted_ticks: DataFrame, buckets: Buckets) -> DataFrame:
@@ -38,34 +47,88 @@ def price_positions_asof(versions: DataFrame, accepted_ticks: DataFrame, buckets
 
 def version_lifetimes(versions: DataFrame, cascade: DataFrame) -> DataFrame:
     """Versions with ``valid_to``: the tombstone, the replacement or open-ended."""
-    dead = cascade.select(F.col("version_seq").alias("seq"), "deleted_seq")
+    dead = cascade.select(F.col("version_seq").alias("seq"), "deleted_seq", "delete_time")
     return (versions.join(dead, "seq", "left")
             .withColumn("valid_to", F.coalesce("deleted_seq", "next_seq", F.lit(MAX_SEQ).cast("long"))))
 
 
-def _ticks_before(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
-    """Each version with the number of its security's ticks before it (``first``) and before its end (``last``)."""
-    held = [F.col("seq").alias("version_seq"), "legal_entity_id", "sec_id", "quantity", "ccy", "fx"]
-    edges = lifetimes.select(*held, F.explode(F.array("seq", "valid_to")).alias("seq"), F.lit(0).cast("long").alias("_tick"))
-    ticks = accepted_ticks.select("sec_id", "seq", F.lit(1).cast("long").alias("_tick"))
-    counted = scan(edges.unionByName(ticks, allowMissingColumns=True), ["sec_id"], "seq",
-                   [("_before", "_tick", "sum")], buckets)
-    return (counted.filter("_tick = 0").groupBy("version_seq", "legal_entity_id", "sec_id", "quantity", "ccy", "fx")
-            .agg(F.min("_before").alias("first"), F.max("_before").alias("last")))
+def price_timeline(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+    """Ticks and version ends by ``seq``, each with the security's ticks before it and the price by then.
 
+    ``version`` holds the version of an end and is null for a tick.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    whole = F.struct(F.col("seq").alias("version_seq"), *[c for c in lifetimes.columns if c not in ("seq", "sec_id")])
+    ends = lifetimes.select("sec_id", whole.alias("version"), F.explode(F.array("seq", "valid_to")).alias("seq"), none.alias("_tick"))
+    ticks = accepted_ticks.select("sec_id", "seq", "event_time", "price", one.alias("_tick"))
+    merged = ticks.unionByName(ends, allowMissingColumns=True)
+    return scan(merged, ["sec_id"], "seq", [("ticks_before", "_tick", "sum"), ("price_before", "price", "last")],
+                buckets).drop("_tick")
 
-def reprice_on_tick(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
-    """One row per accepted tick and version of its security live at the tick."""
+
+def version_spans(timeline: DataFrame) -> DataFrame:
+    """One row per version with its ticks and prices before its start (``first``, ``start_price``) and its end."""
+    ends = timeline.filter("version IS NOT NULL").select("sec_id", "seq", "version", "ticks_before", "price_before")
+    spans = ends.groupBy("sec_id", F.col("version.version_seq").alias("version_seq")).agg(
+        F.first("version").alias("v"), F.min("ticks_before").alias("first"), F.max("ticks_before").alias("last"),
+        F.min_by("price_before", "seq").alias("start_price"), F.max_by("price_before", "seq").alias("end_price"))
+    return spans.select("sec_id", "v.*", "first", "last", "start_price", "end_price")
+
+
+def repriced(timeline: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per accepted tick and version live at the tick, with the price before it."""
     def block(number):
         return F.floor((number - 1) / F.lit(TICKS_PER_BLOCK)).cast("long")
 
-    t = number_rows(accepted_ticks.select("sec_id", "seq", "event_time", "price"), ["sec_id"], "seq", "_no", buckets)
-    t = t.withColumn("_block", block(F.col("_no")))
-    v = _ticks_before(accepted_ticks, lifetimes, buckets).filter("first < last")
-    v = v.withColumn("_block", F.explode(F.sequence(block(F.col("first") + 1), block(F.col("last")))))
+    number = F.col("ticks_before") + 1
+    t = timeline.filter("version IS NULL").select("sec_id", "seq", "event_time", "price", "price_before",
+                                                  number.alias("_no"), block(number).alias("_block"))
+    v = spans.filter("first < last").select(
+        "version_seq", "legal_entity_id", "sec_id", "quantity", "ccy", "fx", "first", "last",
+        F.explode(F.sequence(block(F.col("first") + 1), block(F.col("last")))).alias("_block"))
     pairs = t.join(v, ["sec_id", "_block"]).filter("first < _no AND _no <= last")
     return pairs.select("seq", "version_seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
-                        "price", market_value("price", "fx", "quantity").alias("pnl"))
+                        "price", market_value("price", "fx", "quantity").alias("pnl"), "price_before")
+
+
+def reprice_on_tick(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+    """One row per accepted tick and version of its security live at the tick."""
+    timeline = price_timeline(accepted_ticks, lifetimes, buckets)
+    return repriced(timeline, version_spans(timeline)).drop("price_before")
+
+
+def with_replaced(lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+    """Lifetimes with ``replaced``: the version of the same key that was live until this one arrived."""
+    earlier = F.struct("quantity", "fx", "ccy", "valid_to")
+    found = scan(lifetimes, ["legal_entity_id", "sec_id"], "seq", [("replaced", earlier, "last")], buckets)
+    return found.withColumn("replaced", F.when(F.col("replaced.valid_to") == F.col("seq"), F.col("replaced")))
+
+
+def explained_changelog(timeline: DataFrame) -> DataFrame:
+    """The position changelog with the position before each change, and its cause.
+
+    The cause is ``price``, ``position`` or ``delete``. A tick that gives a
+    position its first price doesn't move a price; it counts as ``position``.
+    ``timeline`` is built from :func:`with_replaced` lifetimes.
+    """
+    spans = version_spans(timeline)
+    arrivals = spans.select(
+        F.col("version_seq").alias("seq"), "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
+        F.col("start_price").alias("price"), market_value("start_price", "fx", "quantity").alias("pnl"),
+        F.lit(False).alias("is_deleted"),
+        F.when(F.col("replaced").isNotNull(), market_value("start_price", "replaced.fx", "replaced.quantity")).alias("prior_pnl"),
+        F.col("replaced.quantity").alias("prior_quantity"), F.col("replaced.ccy").alias("prior_ccy"), F.lit("position").alias("cause"))
+    moves = repriced(timeline, spans).select(
+        "seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx", "price", "pnl",
+        F.lit(False).alias("is_deleted"), market_value("price_before", "fx", "quantity").alias("prior_pnl"),
+        F.col("quantity").alias("prior_quantity"), F.col("ccy").alias("prior_ccy"),
+        F.when(F.col("price_before").isNull(), F.lit("position")).otherwise(F.lit("price")).alias("cause"))
+    tombstones = spans.filter("deleted_seq IS NOT NULL").select(
+        F.col("deleted_seq").alias("seq"), "legal_entity_id", "sec_id", F.col("delete_time").alias("event_time"),
+        "quantity", "ccy", "fx", F.lit(None).cast("double").alias("price"), F.lit(0.0).alias("pnl"),
+        F.lit(True).alias("is_deleted"), market_value("end_price", "fx", "quantity").alias("prior_pnl"),
+        F.col("quantity").alias("prior_quantity"), F.col("ccy").alias("prior_ccy"), F.lit("delete").alias("cause"))
+    return arrivals.unionByName(moves).unionByName(tombstones).select(*CHANGELOG_COLUMNS, *PRIOR_COLUMNS)
 
 
 def changelog(priced_versions: DataFrame, reprices: DataFrame, tombstones: DataFrame) -> DataFrame:

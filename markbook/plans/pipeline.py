@@ -9,14 +9,15 @@
     changelog -> running totals;  live book x latest price -> totals
 
 Every attribute is a lazy DataFrame; Catalyst sees each job as one plan and
-reuses identical exchanges inside it. Three stages are stored instead:
+reuses identical exchanges inside it. These stages are stored instead:
 
 * the delete cascade, a small result (one row per tombstoned version) that
   feeds the tombstones, the version lifetimes, the live book and the delete
   report. Storing it keeps those plans shallow; without it, the lifting joins
   appear several times in one plan, and PySpark 4.1 was seen to reuse an
   exchange between copies that are not equivalent, dropping rows;
-* the accepted ticks that valuation reads several times;
+* the position versions, the accepted ticks and their common timeline, which
+  valuation reads several times;
 * the changelog, so that downstream jobs and retries after a lost executor
   start from stored files instead of the whole lineage.
 
@@ -97,7 +98,9 @@ class Pipeline:
 
     @cached_property
     def latest_prices(self) -> DataFrame:
-        return prices.latest_price(self.passed_ticks)
+        """From the ticks as landed: a tick delivered twice can't change the newest one."""
+        landed = self.log.landed[0] if self.log.landed else self.log.ticks
+        return prices.latest_price(gate.shed_ticks(landed, self.closures, self.buckets))
 
     # -- position book -----------------------------------------------------
     @cached_property
@@ -110,7 +113,8 @@ class Pipeline:
 
     @cached_property
     def versions(self) -> DataFrame:
-        return book.position_versions(self.accepted_positions, self.buckets)
+        """The accepted versions, stored: the cascade, the live book and the tombstones all start from them."""
+        return self._store(book.position_versions(self.accepted_positions, self.buckets), "versions")
 
     @cached_property
     def cascade(self) -> DataFrame:
@@ -130,6 +134,11 @@ class Pipeline:
         """The accepted ticks, stored."""
         return self._store(self.accepted_ticks, "accepted-ticks")
 
+    @property
+    def stored_or_accepted_ticks(self) -> DataFrame:
+        """The accepted ticks, read from the stored ones if valuation has run."""
+        return self.__dict__.get("valuing_ticks", self.accepted_ticks)
+
     @cached_property
     def priced_versions(self) -> DataFrame:
         return valuation.price_positions_asof(self.versions, self.valuing_ticks, self.buckets)
@@ -138,14 +147,25 @@ class Pipeline:
     def lifetimes(self) -> DataFrame:
         return valuation.version_lifetimes(self.versions, self.cascade)
 
+    @cached_property
+    def timeline(self) -> DataFrame:
+        """Accepted ticks and version ends in one order, stored: each tick meets the versions live at it."""
+        lifetimes = valuation.with_replaced(self.lifetimes, self.buckets)
+        return self._store(valuation.price_timeline(self.valuing_ticks, lifetimes, self.buckets), "timeline")
+
     @cached_property
     def reprices(self) -> DataFrame:
-        return valuation.reprice_on_tick(self.valuing_ticks, self.lifetimes, self.buckets)
+        return valuation.repriced(self.timeline, valuation.version_spans(self.timeline)).drop("price_before")
+
+    @cached_property
+    def explained_changes(self) -> DataFrame:
+        """The position changelog with the position before each change and the change's cause."""
+        return self._store(valuation.explained_changelog(self.timeline), "changes")
 
     @cached_property
     def changes(self) -> DataFrame:
         """The position changelog (arrivals, reprices, tombstones)."""
-        return self._store(valuation.changelog(self.priced_versions, self.reprices, self.tombstones), "changes")
+        return self.explained_changes.select(*valuation.CHANGELOG_COLUMNS)
 
     @cached_property
     def position_values(self) -> DataFrame:
@@ -153,7 +173,7 @@ class Pipeline:
 
     @cached_property
     def price_table(self) -> DataFrame:
-        return prices.last_accepted(self.accepted_ticks)
+        return prices.last_accepted(self.stored_or_accepted_ticks)
 
     @cached_property
     def position_table(self) -> DataFrame:
@@ -177,4 +197,4 @@ class Pipeline:
 
     @cached_property
     def running(self) -> DataFrame:
-        return portfolio.portfolio_running_totals(self.changes, self.buckets)
+        return portfolio.portfolio_running_totals(self.explained_changes, self.buckets)

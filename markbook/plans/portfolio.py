@@ -70,6 +70,17 @@ def daily_close_totals(spark: SparkSession, path: str) -> DataFrame:
     return portfolio.daily_close_totals(Pipeline.load(spark, path).running)
 
 
+def explain_value_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Why each entity's market value changed on each day: prices, positions or deletes."""
+    return portfolio.explain_value_changes(Pipeline.load(spark, path).explained_changes)
+
+
+def exposure_by_currency_over_time(spark: SparkSession, path: str) -> DataFrame:
+    """Each entity's value and exposure per currency at every daily close."""
+    p = Pipeline.load(spark, path)
+    return portfolio.exposure_by_currency_over_time(p.explained_changes, p.buckets)
+
+
 def totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """Incremental running totals checked against totals recomputed from the book."""
     p = Pipeline.load(spark, path)
@@ -138,6 +149,28 @@ QUALIFY row_number() OVER (PARTITION BY legal_entity_id ORDER BY event_time DESC
 DAILY_CLOSE_TOTALS_SQL = with_ctes(*_ALL, select="""
 SELECT legal_entity_id, CAST(event_time AS DATE) AS cob_date, seq, pnl, gmv, lmv, smv FROM running
 QUALIFY row_number() OVER (PARTITION BY legal_entity_id, CAST(event_time AS DATE) ORDER BY seq DESC) = 1""")
+EXPLAIN_VALUE_CHANGES_SQL = with_ctes(*_ALL, """
+moved AS (
+  SELECT c.*, pnl - COALESCE(LAG(pnl) OVER k, 0) AS change, c.seq IN (SELECT seq FROM accepted) AS ticked,
+         LAG(price) OVER k AS price_before
+  FROM changes c WINDOW k AS (PARTITION BY legal_entity_id, sec_id ORDER BY seq)),
+caused AS (
+  SELECT *, CASE WHEN is_deleted THEN 'delete' WHEN ticked AND price_before IS NOT NULL THEN 'price'
+                 ELSE 'position' END AS cause FROM moved)""", select="""
+SELECT legal_entity_id, CAST(event_time AS DATE) AS value_date,
+       COALESCE(SUM(change) FILTER (WHERE cause = 'price'), 0.0) AS price_effect,
+       COALESCE(SUM(change) FILTER (WHERE cause = 'position'), 0.0) AS position_effect,
+       COALESCE(SUM(change) FILTER (WHERE cause = 'delete'), 0.0) AS delete_effect, COUNT(*) AS changes
+FROM caused GROUP BY legal_entity_id, CAST(event_time AS DATE)""")
+EXPOSURE_BY_CURRENCY_OVER_TIME_SQL = with_ctes(*_ALL, """
+closes AS (
+  SELECT legal_entity_id, CAST(event_time AS DATE) AS cob_date, MAX(seq) AS close_seq FROM changes GROUP BY ALL),
+books AS (
+  SELECT d.cob_date, c.* FROM closes d JOIN changes c ON c.legal_entity_id = d.legal_entity_id AND c.seq <= d.close_seq
+  QUALIFY row_number() OVER (PARTITION BY d.legal_entity_id, d.cob_date, c.sec_id ORDER BY c.seq DESC) = 1)""", select="""
+SELECT legal_entity_id, cob_date, upper(trim(ccy)) AS ccy_code, COUNT(*) AS positions, SUM(pnl) AS pnl,
+       SUM(abs(quantity)) AS gmv, SUM(greatest(quantity, 0.0)) AS lmv, SUM(least(quantity, 0.0)) AS smv
+FROM books WHERE NOT is_deleted GROUP BY legal_entity_id, cob_date, upper(trim(ccy))""")
 TOTALS_RECONCILIATION_SQL = with_ctes(*_ALL, """
 lastrun AS (SELECT * FROM running QUALIFY row_number() OVER (PARTITION BY legal_entity_id ORDER BY seq DESC) = 1),
 pairs AS (

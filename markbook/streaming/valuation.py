@@ -178,7 +178,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: StateStore, batch_
 
     # Running totals continue from each live key's last contribution.
     carried_changes = st["last_changes"]
-    running = portfolio.portfolio_running_totals(carried_changes.unionByName(changes), SINGLE)
+    valued = portfolio.with_prior_values(carried_changes.unionByName(changes), SINGLE)
+    running = portfolio.portfolio_running_totals(valued, SINGLE)
     running_new = running.join(changes.select("legal_entity_id", "seq").distinct(),
                                ["legal_entity_id", "seq"], "left_semi")
 

@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 
 from markbook.functions.ordered import Buckets
+from markbook.operators import portfolio
 from markbook.plans.pipeline import Pipeline
 from markbook.sources.tables import EventLog
 
@@ -98,3 +99,28 @@ def test_position_table(trace):
     """A tombstone, a position without a price and one revalued after it arrived."""
     rows = {r.position_key: (r.seq, r.price, r.pnl, r.is_deleted) for r in trace.position_table.collect()}
     assert rows == {"1:7": (120, None, 0.0, True), "1:8": (110, None, 0.0, False), "2:7": (140, 4.0, -200.0, False)}
+
+
+def test_value_changes_by_cause(trace):
+    """A first price counts as a position change; an entity's effects add up to its value now."""
+    rows = {r.legal_entity_id: r[2:] for r in portfolio.explain_value_changes(trace.explained_changes).collect()}
+    assert rows == {1: (100.0, 50.0, -150.0, 6), 2: (-100.0, -100.0, 0.0, 3)}
+
+
+def test_position_moves_between_currencies(spark, trace):
+    """A position booked again in another currency leaves its old group; a day without changes has no close."""
+    def day(n):
+        return t(n * 86_400)
+
+    positions = [(1, day(0), 1, 7, 10.0, " usd", 1.0), (3, day(1), 1, 8, -4.0, None, 1.0), (4, day(3), 1, 7, 6.0, "EUR", 2.0)]
+    ticks = [(2, day(0), 7, "R7", 5.0, "USD")]
+    log = EventLog(ticks=spark.createDataFrame(ticks, trace.log.ticks.schema),
+                   positions=spark.createDataFrame(positions, trace.log.positions.schema),
+                   deletes=spark.createDataFrame([(5, day(4), 1)], trace.log.deletes.schema),
+                   openings=trace.log.openings.limit(0), messages=trace.log.messages.limit(0))
+    p = Pipeline(log, Buckets(None))
+    rows = portfolio.exposure_by_currency_over_time(p.explained_changes, p.buckets).collect()
+    got = sorted(((r.cob_date.day, r.ccy_code, *r[3:]) for r in rows), key=str)
+    assert got == [(2, "USD", 1, 50.0, 10.0, 10.0, 0.0),
+                   (3, "USD", 1, 50.0, 10.0, 10.0, 0.0), (3, None, 1, 0.0, 4.0, 0.0, -4.0),
+                   (5, "EUR", 1, 60.0, 6.0, 6.0, 0.0), (5, None, 1, 0.0, 4.0, 0.0, -4.0)]
