@@ -19,7 +19,7 @@ retire deleted positions, and assemble the position changelog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns, market_value
@@ -27,6 +27,7 @@ from markbook.functions.ordered import Buckets, scan
 
 MAX_SEQ = 9_223_372_036_854_775_807
 TICKS_PER_BLOCK = 32
+WEIGHT = "decimal(36,12)"    # exact sums of fx * quantity
 CHANGELOG_COLUMNS = ("seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
                      "price", "pnl", "is_deleted")
 # The position just before a change (null if it wasn't held), and the change's cause.
@@ -148,6 +149,58 @@ def current_position_values(live: DataFrame, prices: DataFrame) -> DataFrame:
                          "ccy")
 
 
+def gate_valuation_error(marked: DataFrame, lifetimes: DataFrame, closures: DataFrame, buckets: Buckets) -> DataFrame:
+    """How wrong the whole book was at the end of each closure of the gate, because ticks were shed.
+
+    ``marked`` are all offered ticks with ``shed``. A security is off while its
+    newest offered tick isn't the newest one that passed. All its positions are
+    then wrong by the same price, so the error is that price times the summed
+    ``fx * quantity`` of its live positions. Every tick and every start or end of
+    a version changes the error of one security; these changes are added up
+    along ``seq``, and the sums are read where the closures end. The work grows with
+    the events, not with events times closures.
+    """
+    size = F.col("fx") * F.col("quantity")
+    weights = {"net": size, "gross": F.abs(size), "live": F.lit(1.0)}
+
+    def edge(at: str, sign: int) -> DataFrame:
+        return lifetimes.select("sec_id", F.col(at).alias("seq"), *[
+            (F.lit(sign) * w).cast(WEIGHT).alias(f"w_{n}") for n, w in weights.items()])
+
+    tick = F.struct("event_time", (-F.col("seq")).alias("back"), "price")
+    ticks = marked.select("sec_id", "seq", "shed", tick.alias("offered"), F.when(~F.col("shed"), tick).alias("passed"))
+    edges = edge("seq", 1).unionByName(edge("valid_to", -1).filter(F.col("seq") < F.lit(MAX_SEQ)))
+    events = ticks.unionByName(edges, allowMissingColumns=True).select(
+        "sec_id", "seq", F.coalesce("shed", F.lit(False)).alias("shed"), "offered", "passed",
+        *[F.coalesce(f"w_{n}", F.lit(0)).cast(WEIGHT).alias(f"w_{n}") for n in weights])
+    seen = scan(events, ["sec_id"], "seq", [("newest", "offered", "max"), ("used", "passed", "max"),
+                                            *[(f"sum_{n}", f"w_{n}", "sum") for n in weights]], buckets)
+
+    def state(newest: Column, used: Column, sums: dict[str, Column]) -> dict[str, Column]:
+        off = newest.isNotNull() & ~F.coalesce(used["back"] == newest["back"], F.lit(False))
+        gap = F.coalesce(used["price"], F.lit(0.0)) - newest["price"]
+        held = {"positions": sums["live"], "misvalued": F.when(off, sums["live"]),
+                "net_error": F.when(off, gap * sums["net"]), "gross_error": F.when(off, F.abs(gap) * sums["gross"])}
+        return {n: F.coalesce(c, F.lit(0.0)).cast("decimal(36,9)") for n, c in held.items()}
+
+    # Both states are functions of exact sums, so the state after an event is the one before the next event.
+    before = state(F.col("newest"), F.col("used"), {n: F.col(f"sum_{n}").cast(WEIGHT).cast("double") for n in weights})
+    after = state(F.greatest("newest", "offered"), F.greatest("used", "passed"),
+                  {n: (F.col(f"sum_{n}") + F.col(f"w_{n}")).cast(WEIGHT).cast("double") for n in weights})
+    moves = seen.select("seq", F.col("shed").cast("long").alias("shed"), *[(after[n] - before[n]).alias(n) for n in after])
+    moves = moves.filter(" OR ".join(f"{n} <> 0" for n in ("shed", *after)))
+
+    end = F.coalesce("opened_seq", F.lit(MAX_SEQ).cast("long"))
+    probes = closures.select("closed_seq", "opened_seq", F.explode(F.array(F.col("closed_seq"), end)).alias("seq"))
+    sums = scan(moves.unionByName(probes, allowMissingColumns=True), [], "seq",
+                [(f"all_{n}", n, "sum") for n in ("shed", *after)], buckets)
+    last = F.max_by(F.struct(*[f"all_{n}" for n in after]), "seq")
+    found = sums.filter("closed_seq IS NOT NULL").groupBy("closed_seq", "opened_seq").agg(
+        (F.max("all_shed") - F.min("all_shed")).cast("long").alias("shed"), last.alias("s"))
+    return found.select("closed_seq", "opened_seq", "shed", *[
+        F.col(f"s.all_{n}").cast("long" if n in ("positions", "misvalued") else "double").alias(n) for n in after])
+
+
 def tick_fanout(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
     """Positions revalued by each accepted tick: a running count of the security's live versions."""
     starts = lifetimes.select("sec_id", "seq", F.lit(1).cast("long").alias("_change"))

@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import gate
+from markbook.operators import gate, valuation
 from markbook.plans.pipeline import Pipeline
-from markbook.plans.sql import EVENT_CTES, with_ctes
+from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
 from markbook.sources.messages import decode_load_messages as decode, encode_load_metrics as encode
 from markbook.schemas import LOAD_MESSAGES
 from markbook.session import scratch_path
@@ -47,6 +47,12 @@ def shed_ticks(spark: SparkSession, path: str) -> DataFrame:
     return Pipeline.load(spark, path).passed_ticks
 
 
+def gate_valuation_error(spark: SparkSession, path: str) -> DataFrame:
+    """How far the whole book was misvalued at the end of each closure of the gate."""
+    p = Pipeline.load(spark, path)
+    return valuation.gate_valuation_error(p.marked_ticks, p.lifetimes, p.closures, p.buckets)
+
+
 def encode_load_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Send decoded load metrics to the control topic as JSON values, one per message."""
     root = tables_root(spark)
@@ -67,14 +73,37 @@ SELECT task_name, seq, event_time, pct, back_pressured,
 FROM msgs WHERE task_name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY task_name ORDER BY seq DESC) = 1""")
 
-GATE_CLOSURES_SQL = with_ctes(EVENT_CTES, """
+_CLOSURES = """
 flips AS (
   SELECT seq, event_time, closed FROM (
     SELECT *, LAG(closed, 1, false) OVER (ORDER BY seq) AS before FROM gate_state)
-  WHERE closed <> before)""", select="""
-SELECT seq AS closed_seq, event_time AS closed_time, opened_seq, opened_time FROM (
-  SELECT *, LEAD(seq) OVER (ORDER BY seq) AS opened_seq, LEAD(event_time) OVER (ORDER BY seq) AS opened_time
-  FROM flips)
-WHERE closed""")
+  WHERE closed <> before),
+closures AS (
+  SELECT seq AS closed_seq, event_time AS closed_time, opened_seq, opened_time FROM (
+    SELECT *, LEAD(seq) OVER (ORDER BY seq) AS opened_seq, LEAD(event_time) OVER (ORDER BY seq) AS opened_time
+    FROM flips)
+  WHERE closed)"""
+GATE_CLOSURES_SQL = with_ctes(EVENT_CTES, _CLOSURES, select="SELECT * FROM closures")
+GATE_VALUATION_ERROR_SQL = with_ctes(EVENT_CTES, BOOK_CTES, VALUATION_CTES, _CLOSURES, """
+points AS (SELECT closed_seq, opened_seq, COALESCE(opened_seq, 9223372036854775807) AS upto FROM closures),
+seen AS (
+  SELECT p.closed_seq, m.sec_id, arg_max({'seq': m.seq, 'price': m.price}, (m.event_time, -m.seq)) AS newest,
+         arg_max({'seq': m.seq, 'price': m.price}, (m.event_time, -m.seq)) FILTER (WHERE NOT m.shed) AS used
+  FROM points p JOIN marked m ON m.seq < p.upto GROUP BY p.closed_seq, m.sec_id),
+held AS (
+  SELECT p.closed_seq, l.fx, l.quantity, s.newest, s.used,
+         s.newest IS NOT NULL AND (s.used IS NULL OR s.used.seq <> s.newest.seq) AS wrong
+  FROM points p JOIN lifetimes l ON l.seq < p.upto AND l.valid_to >= p.upto
+  LEFT JOIN seen s ON s.closed_seq = p.closed_seq AND s.sec_id = l.sec_id),
+errors AS (
+  SELECT closed_seq, COUNT(*) AS positions, COUNT(*) FILTER (WHERE wrong) AS misvalued,
+         SUM(((COALESCE(used.price, 0.0) - newest.price) * fx) * quantity) FILTER (WHERE wrong) AS net_error,
+         SUM(abs(((COALESCE(used.price, 0.0) - newest.price) * fx) * quantity)) FILTER (WHERE wrong) AS gross_error
+  FROM held GROUP BY closed_seq)""", select="""
+SELECT p.closed_seq, p.opened_seq,
+       (SELECT COUNT(*) FROM marked m WHERE m.shed AND m.seq > p.closed_seq AND m.seq < p.upto) AS shed,
+       COALESCE(e.positions, 0) AS positions, COALESCE(e.misvalued, 0) AS misvalued,
+       COALESCE(e.net_error, 0.0) AS net_error, COALESCE(e.gross_error, 0.0) AS gross_error
+FROM points p LEFT JOIN errors e USING (closed_seq)""")
 
 SHED_TICKS_SQL = with_ctes(EVENT_CTES, select="SELECT * FROM passed")

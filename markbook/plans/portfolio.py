@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from markbook.operators import portfolio
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
 from markbook.sources.sinks import tables_root, write_table
-from markbook.sources.tables import EventLog, read_events, read_table
+from markbook.sources.tables import EventLog, in_event_order, read_events, read_table
 
 
 def current_portfolio_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -70,6 +72,17 @@ def daily_close_totals(spark: SparkSession, path: str) -> DataFrame:
     return portfolio.daily_close_totals(Pipeline.load(spark, path).running)
 
 
+def restate_daily_closes(spark: SparkSession, path: str) -> DataFrame:
+    """Daily closes as recorded, next to those of a log in which no event arrived late."""
+    log = EventLog.load(spark, path)
+
+    def closes(of: EventLog, side: str) -> DataFrame:
+        return portfolio.daily_close_totals(Pipeline(of).running).select(
+            "legal_entity_id", "cob_date", *[F.col(m).alias(f"{side}_{m}") for m in portfolio.MEASURES])
+
+    return closes(log, "recorded").join(closes(in_event_order(log), "restated"), ["legal_entity_id", "cob_date"], "full")
+
+
 def explain_value_changes(spark: SparkSession, path: str) -> DataFrame:
     """Why each entity's market value changed on each day: prices, positions or deletes."""
     return portfolio.explain_value_changes(Pipeline.load(spark, path).explained_changes)
@@ -149,6 +162,16 @@ QUALIFY row_number() OVER (PARTITION BY legal_entity_id ORDER BY event_time DESC
 DAILY_CLOSE_TOTALS_SQL = with_ctes(*_ALL, select="""
 SELECT legal_entity_id, CAST(event_time AS DATE) AS cob_date, seq, pnl, gmv, lmv, smv FROM running
 QUALIFY row_number() OVER (PARTITION BY legal_entity_id, CAST(event_time AS DATE) ORDER BY seq DESC) = 1""")
+_RESTATED = ("price_ticks", "position_events", "delete_events", "load_messages")
+RESTATE_DAILY_CLOSES_SQL = f"""
+WITH recorded AS ({DAILY_CLOSE_TOTALS_SQL}),
+places AS (
+  SELECT seq AS arrival, row_number() OVER (ORDER BY event_time, seq) AS place
+  FROM ({" UNION ALL ".join(f"SELECT DISTINCT seq, event_time FROM {t}" for t in _RESTATED)})),
+{", ".join(f"restated_{t} AS (SELECT place AS seq, t.* EXCLUDE (seq) FROM {t} t JOIN places ON arrival = seq)" for t in _RESTATED)},
+restated AS ({reduce(lambda sql, t: sql.replace(f"FROM {t}", f"FROM restated_{t}"), _RESTATED, DAILY_CLOSE_TOTALS_SQL)})
+SELECT legal_entity_id, cob_date, {", ".join(f"{s}.{m} AS {s}_{m}" for s in ("recorded", "restated") for m in portfolio.MEASURES)}
+FROM recorded FULL JOIN restated USING (legal_entity_id, cob_date)"""
 EXPLAIN_VALUE_CHANGES_SQL = with_ctes(*_ALL, """
 moved AS (
   SELECT c.*, pnl - COALESCE(LAG(pnl) OVER k, 0) AS change, c.seq IN (SELECT seq FROM accepted) AS ticked,
