@@ -51,14 +51,23 @@ def latest_task_load(decoded: DataFrame, prefix: str = PRICE_TASK_PREFIX,
 def gate_flips(decoded: DataFrame, buckets: Buckets, prefix: str = PRICE_TASK_PREFIX,
                threshold: float = OVERLOAD_THRESHOLD) -> DataFrame:
     """Messages after which the gate changes state: ``seq, event_time, closed``."""
+    return _flips(_hot_task_changes(decoded, buckets, prefix, threshold), buckets)
+
+
+def _hot_task_changes(decoded: DataFrame, buckets: Buckets, prefix: str, threshold: float) -> DataFrame:
+    """Messages that make a task overloaded (``delta`` 1) or end its overload (-1)."""
     hot = (decoded.filter(F.col("task_name").isNotNull())
            .select("seq", "event_time", "task_name",
                    is_overloaded("task_name", "pct", prefix, threshold).cast("int").alias("hot")))
     with_prev = scan(hot, ["task_name"], "seq", [("prev_hot", "hot", "last")], buckets)
-    changes = (with_prev
-               .withColumn("delta", F.col("hot") - F.coalesce(F.col("prev_hot"), F.lit(0)))
-               .filter(F.col("delta") != 0)
-               .select("seq", "event_time", "delta"))
+    return (with_prev
+            .withColumn("delta", F.col("hot") - F.coalesce(F.col("prev_hot"), F.lit(0)))
+            .filter(F.col("delta") != 0)
+            .select("seq", "event_time", "delta"))
+
+
+def _flips(changes: DataFrame, buckets: Buckets) -> DataFrame:
+    """Where the number of overloaded tasks leaves or reaches zero; one row per ``seq`` in ``changes``."""
     counted = scan(changes, [], "seq", [("hot_tasks", "delta", "sum")], buckets, inclusive=True)
     after = F.col("hot_tasks") > 0
     before = (F.col("hot_tasks") - F.col("delta")) > 0
@@ -68,7 +77,10 @@ def gate_flips(decoded: DataFrame, buckets: Buckets, prefix: str = PRICE_TASK_PR
 def gate_closures(decoded: DataFrame, buckets: Buckets, prefix: str = PRICE_TASK_PREFIX,
                   threshold: float = OVERLOAD_THRESHOLD) -> DataFrame:
     """Closed periods: the closing message and the first message that reopens."""
-    flips = gate_flips(decoded, buckets, prefix, threshold)
+    return _closures(gate_flips(decoded, buckets, prefix, threshold), buckets)
+
+
+def _closures(flips: DataFrame, buckets: Buckets) -> DataFrame:
     paired = scan(flips, [], "seq", [("next_seq", "seq", "last"), ("next_time", "event_time", "last")],
                   buckets, reverse=True)
     return paired.filter("closed").select(F.col("seq").alias("closed_seq"),
@@ -77,6 +89,27 @@ def gate_closures(decoded: DataFrame, buckets: Buckets, prefix: str = PRICE_TASK
                                           F.col("next_time").alias("opened_time"))
 
 
+def closures_by_poll(metrics: DataFrame, polls: DataFrame, prefix: str = PRICE_TASK_PREFIX,
+                     threshold: float = OVERLOAD_THRESHOLD) -> DataFrame:
+    """Closed periods of a gate that is driven by whole polls of telemetry.
+
+    A poll's metrics take effect together: each task counts with its highest
+    load in the poll, and the gate is looked at only after all of them. Polls
+    follow each other by time, then id. Returns closed_poll_id, closed_at,
+    opened_poll_id and opened_at (null while still closed).
+    """
+    when = F.struct("polled_at", "poll_id")
+    loads = metrics.groupBy("poll_id", "task_name").agg(F.max(F.coalesce("pct", F.lit(0.0))).alias("pct"))
+    timed = loads.join(polls.select("poll_id", "polled_at"), "poll_id").select(
+        when.alias("seq"), F.col("polled_at").alias("event_time"), "task_name", "pct")
+    whole = Buckets(None)    # one task's loads, and the few polls that change any, are small next to the telemetry
+    changes = _hot_task_changes(timed, whole, prefix, threshold)
+    per_poll = changes.groupBy("seq", "event_time").agg(F.sum("delta").alias("delta")).filter("delta <> 0")
+    return _closures(_flips(per_poll, whole), whole).select(
+        F.col("closed_seq.poll_id").alias("closed_poll_id"), F.col("closed_time").alias("closed_at"),
+        F.col("opened_seq.poll_id").alias("opened_poll_id"), F.col("opened_time").alias("opened_at"))
+
+
 def mark_shed(ticks: DataFrame, closures: DataFrame, buckets: Buckets,
               broadcast_limit: int = BROADCAST_INTERVAL_LIMIT) -> DataFrame:
     """Add ``shed``: the tick arrived strictly inside a closed period."""

@@ -14,8 +14,8 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 
-def decode_load_messages(messages: DataFrame) -> DataFrame:
-    """Typed task-load rows from raw messages.
+def decode_load_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq", "event_time")) -> DataFrame:
+    """Typed task-load rows from raw messages, with their columns ``keep``.
 
     ``value`` may be binary (a Kafka source) or text. Unknown fields are
     ignored; a missing flag reads as false and a missing percentage as 0.0.
@@ -28,8 +28,7 @@ def decode_load_messages(messages: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("load message is not a JSON object: "), value)))
     return (messages
             .withColumn("_m", checked)
-            .select("seq", "event_time",
-                    F.col("_m.taskName").alias("task_name"),
+            .select(*keep, F.col("_m.taskName").alias("task_name"),
                     F.coalesce(F.col("_m.backPressured"), F.lit(False)).alias("back_pressured"),
                     F.coalesce(F.col("_m.backPressurePercentage"), F.lit(0.0)).alias("pct")))
 

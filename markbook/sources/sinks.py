@@ -58,10 +58,17 @@ def route_outputs(records: DataFrame, root: str) -> DataFrame:
     return write_table(records.withColumn("kind", checked_kind()), root, "changes", partition_by=("kind",))
 
 
-def publish_messages(values: DataFrame, fmt: str = "text", **options: str) -> None:
+def stored_rows(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, into a fresh folder under the shared checkpoint folder."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish_messages(values: DataFrame, fmt: str = "text", headers: bool = False, **options: str) -> None:
     """Send the ``value`` column to the control topic, one message a row and without a key.
 
-    ``fmt`` and ``options`` name the topic: a folder (``path``) of text files, or
+    With ``headers``, the column of that name goes along. ``fmt`` and ``options`` name the topic: a folder (``path``) of text files, or
     any other sink of Spark, such as ``kafka`` with its servers and ``topic``.
     """
-    values.select("value").write.format(fmt).options(**options).mode("append").save()
+    values.select("value", *(["headers"] if headers else [])).write.format(fmt).options(**options).mode("append").save()

@@ -10,9 +10,9 @@ import datetime as dt
 import pytest
 
 from markbook.functions.ordered import Buckets
-from markbook.operators import portfolio
+from markbook.operators import portfolio, valuation
 from markbook.plans.pipeline import Pipeline
-from markbook.sources.tables import EventLog
+from markbook.sources.tables import EventLog, in_event_order
 
 BASE = dt.datetime(2026, 3, 2, 9, 0, 0)
 
@@ -124,3 +124,33 @@ def test_position_moves_between_currencies(spark, trace):
     assert got == [(2, "USD", 1, 50.0, 10.0, 10.0, 0.0),
                    (3, "USD", 1, 50.0, 10.0, 10.0, 0.0), (3, None, 1, 0.0, 4.0, 0.0, -4.0),
                    (5, "EUR", 1, 60.0, 6.0, 6.0, 0.0), (5, None, 1, 0.0, 4.0, 0.0, -4.0)]
+
+
+def test_book_error_at_the_end_of_a_closure(trace):
+    """The shed tick at 70 leaves both holders of security 7 at 3.0 instead of 8.0."""
+    got = valuation.gate_valuation_error(trace.marked_ticks, trace.lifetimes, trace.closures, trace.buckets).collect()
+    assert [tuple(r) for r in got] == [(60, 80, 1, 2, 2, -250.0, 750.0)]
+
+
+def test_late_tick_changes_a_restated_close(spark, trace):
+    """The price of 4.0 arrived a day late, after a newer one: the recorded first day has no price."""
+    day = 86_400
+    ticks = [(2, t(day), 7, "R7", 5.0, "USD"), (3, t(60), 7, "R7", 4.0, "USD")]
+    log = EventLog(ticks=spark.createDataFrame(ticks, trace.log.ticks.schema),
+                   positions=spark.createDataFrame([(1, t(0), 1, 7, 10.0, "USD", 1.0)], trace.log.positions.schema),
+                   deletes=trace.log.deletes.limit(0), openings=trace.log.openings.limit(0), messages=trace.log.messages.limit(0))
+
+    def closes(of):
+        return sorted((r.cob_date.day, r.pnl) for r in portfolio.daily_close_totals(Pipeline(of, Buckets(None)).running).collect())
+
+    assert closes(log) == [(2, 0.0), (3, 50.0)]
+    assert closes(in_event_order(log)) == [(2, 40.0), (3, 50.0)]
+
+
+def test_event_order_numbers_all_tables_together(spark, trace):
+    ordered = in_event_order(trace.log)
+    frames = {n: getattr(trace.log, n) for n in ("ticks", "positions", "deletes", "messages")}
+    old = sorted((r.event_time, r.seq, n) for n, df in frames.items() for r in df.collect())
+    new = sorted((r.seq, r.event_time, n) for n in frames for r in getattr(ordered, n).collect())
+    assert [r[0] for r in new] == list(range(1, len(old) + 1))
+    assert [(at, n) for _, at, n in new] == [(at, n) for at, _, n in old]
