@@ -159,13 +159,16 @@ class Pipeline:
 
     @cached_property
     def explained_changes(self) -> DataFrame:
-        """The position changelog with the position before each change and the change's cause."""
-        return self._store(valuation.explained_changelog(self.timeline), "changes")
+        """The position changelog with the position before each change and the change's cause.
+
+        Not stored: jobs that read it once go from the stored timeline straight to their sums.
+        """
+        return valuation.explained_changelog(self.timeline)
 
     @cached_property
     def changes(self) -> DataFrame:
         """The position changelog (arrivals, reprices, tombstones)."""
-        return self.explained_changes.select(*valuation.CHANGELOG_COLUMNS)
+        return self._store(self.explained_changes.select(*valuation.CHANGELOG_COLUMNS), "changes")
 
     @cached_property
     def position_values(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markbook.operators import portfolio
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
-from markbook.sources.sinks import tables_root, write_table
+from markbook.sources.sinks import stored_rows, tables_root, write_table
 from markbook.sources.tables import EventLog, in_event_order, read_events, read_table
 
 
@@ -91,7 +91,7 @@ def explain_value_changes(spark: SparkSession, path: str) -> DataFrame:
 def exposure_by_currency_over_time(spark: SparkSession, path: str) -> DataFrame:
     """Each entity's value and exposure per currency at every daily close."""
     p = Pipeline.load(spark, path)
-    return portfolio.exposure_by_currency_over_time(p.explained_changes, p.buckets)
+    return portfolio.exposure_by_currency_over_time(stored_rows(p.explained_changes, "explained-changes"), p.buckets)
 
 
 def totals_reconciliation(spark: SparkSession, path: str) -> DataFrame:
