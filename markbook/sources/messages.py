@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -14,6 +14,14 @@ MESSAGE_SCHEMA = StructType([
 ])
 
 
+def parsed_message(column: str) -> Column:
+    """The fields of a message, in :data:`MESSAGE_SCHEMA`; a value that is no JSON object fails the job."""
+    value = F.col(column).cast("string")
+    parsed = F.from_json(value, MESSAGE_SCHEMA, {"mode": "FAILFAST"})
+    return F.when(value.rlike(r"^\s*\{"), parsed).otherwise(
+        F.raise_error(F.concat(F.lit("load message is not a JSON object: "), value)))
+
+
 def decode_load_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq", "event_time")) -> DataFrame:
     """Typed task-load rows from raw messages, with their columns ``keep``.
 
@@ -21,13 +29,8 @@ def decode_load_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq", "e
     ignored; a missing flag reads as false and a missing percentage as 0.0.
     A value that is not a JSON object fails the job (``FAILFAST``).
     """
-    value = F.col("value").cast("string")
-    parsed = F.from_json(value, MESSAGE_SCHEMA, {"mode": "FAILFAST"})
-    is_object = value.rlike(r"^\s*\{")
-    checked = F.when(is_object, parsed).otherwise(
-        F.raise_error(F.concat(F.lit("load message is not a JSON object: "), value)))
     return (messages
-            .withColumn("_m", checked)
+            .withColumn("_m", parsed_message("value"))
             .select(*keep, F.col("_m.taskName").alias("task_name"),
                     F.coalesce(F.col("_m.backPressured"), F.lit(False)).alias("back_pressured"),
                     F.coalesce(F.col("_m.backPressurePercentage"), F.lit(0.0)).alias("pct")))

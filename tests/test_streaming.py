@@ -6,6 +6,7 @@ for every table (one file per chunk), so each trigger takes one cut.
 """
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -14,10 +15,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import canon
-from markbook.plans import portfolio, prices, tables, valuation
+from markbook.plans import gate, portfolio, prices, tables, valuation
+from markbook.sources.tables import read_events
 from markbook.streaming import jobs
 from markbook.operators.prices import window_start
-from markbook.streaming.valuation import final_table, run_valuation_stream, tagged_event_stream
+from markbook.streaming.gate import gate_stream
+from markbook.streaming.valuation import append_stream, final_table, run_valuation_stream, tagged_event_stream
 
 EVENTS = ("price_ticks", "position_events", "delete_events", "portfolio_openings", "load_messages")
 
@@ -78,6 +81,28 @@ def test_stream_restart_loses_nothing(spark, landed):
         canon(valuation.valuation_replay(spark, src).collect())
 
 
+def test_load_gate_across_cuts_and_a_restart(spark, landed):
+    """The gate's state outlives the batches, and a stopped stream."""
+    src, dest = landed
+    root, first = tempfile.mkdtemp(prefix="stream-gate-"), tempfile.mkdtemp(prefix="landing-gate-")
+    for name in ("price_ticks", "load_messages"):
+        os.makedirs(os.path.join(first, f"{name}.parquet"))
+
+    def land(chunk):
+        for name in ("price_ticks", "load_messages"):
+            shutil.copy2(os.path.join(dest, f"{name}.parquet", f"part-{chunk:05d}.parquet"), os.path.join(first, f"{name}.parquet"))
+
+    land(0)
+    some = append_stream(gate_stream(spark, first), root).count()
+    land(1)
+    land(2)
+    got = append_stream(gate_stream(spark, first), root)
+    want = gate.shed_ticks(spark, src)
+    assert 0 < some < got.count() and got.columns == want.columns
+    assert canon(got.collect()) == canon(want.collect())
+    assert want.count() < read_events(spark, src, "price_ticks").count()
+
+
 def test_aggregating_streams_across_cuts(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     seqs = sorted(pq.read_table(os.path.join(src, "metric_samples.parquet"))["seq"].to_pylist())
