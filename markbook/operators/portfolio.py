@@ -192,6 +192,17 @@ def exposure_by_currency_over_time(changes: DataFrame, buckets: Buckets) -> Data
         *[(F.col(m).cast("double") + F.lit(0.0)).alias(m) for m in MEASURES])
 
 
+def merge_if_newer(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored portfolios after a batch of updates, both as :func:`upsert_if_newer` returns them.
+
+    An update replaces its entity's row only if it was modified strictly later.
+    """
+    rows = stored.withColumn("_kept", F.lit(1)).unionByName(updates.withColumn("_kept", F.lit(0)))
+    values = [c for c in stored.columns if c != "legal_entity_id"]
+    newest = F.max_by(F.struct(*values), F.struct("modification_time", "_kept"))
+    return rows.groupBy("legal_entity_id").agg(newest.alias("r")).select("legal_entity_id", *[f"r.{c}" for c in values])
+
+
 def daily_close_totals(running: DataFrame) -> DataFrame:
     """Each entity's last totals on each calendar day of event time."""
     last = F.max_by(F.struct("seq", *MEASURES), "seq")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markbook.operators import portfolio
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
-from markbook.sources.sinks import stored_rows, tables_root, write_table
+from markbook.sources.sinks import read_table as read_stored, stored_rows, tables_root, write_table
 from markbook.sources.tables import EventLog, in_event_order, read_events, read_table
 
 
@@ -45,8 +45,13 @@ def upsert_portfolios(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_if_newer(spark: SparkSession, path: str) -> DataFrame:
-    """Portfolio updates applied only when strictly newer by modification time."""
-    return portfolio.upsert_if_newer(Pipeline.load(spark, path).running)
+    """Merge portfolio updates into the stored table, each only if it is strictly newer than the stored row."""
+    root, updates = tables_root(spark), portfolio.upsert_if_newer(Pipeline.load(spark, path).running)
+    try:
+        stored = read_stored(spark, root, "newest_portfolios")
+    except FileNotFoundError:    # the first batch makes the table
+        return write_table(updates, root, "newest_portfolios")
+    return write_table(portfolio.merge_if_newer(stored, updates), root, "newest_portfolios")
 
 
 def portfolio_totals_asof(spark: SparkSession, path: str, seq: int | None = None) -> DataFrame:
