@@ -59,6 +59,28 @@ def pieces(item: str, budget: int) -> Iterator[tuple[int, str]]:
     return ((a, item[a:b]) for a, b in zip(cuts[:-1], cuts[1:]))
 
 
+def find_item(item: str, budget: int, text: str, starts: set[int]) -> tuple[int, int] | None:
+    """The first best match of ``item`` in ``text`` with at most ``budget`` edits, as ``best_match`` gives it.
+
+    ``starts`` are the places where the item would begin if a piece found there is
+    part of it. Edits move the true start by at most ``budget``. Places whose
+    surroundings overlap are measured as one, so that no part of the text is
+    measured twice.
+    """
+    best, low, high = None, 0, -1
+    for start in [*sorted(starts), None]:
+        if start is not None and start - budget <= high:
+            high = start + len(item) + budget
+            continue
+        if high >= 0:
+            distance, stop = best_match(item, text[low:high])
+            if distance <= budget and (best is None or distance < best[0]):
+                best = (distance, low + stop)
+        if start is not None:
+            low, high = max(0, start - budget), start + len(item) + budget
+    return best
+
+
 def _searcher(items: list[tuple[object, str]], rate: float):
     """A task's function that finds a block of (item_id, normalised text) in its documents."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,18 +96,17 @@ def _searcher(items: list[tuple[object, str]], rate: float):
         for batch in batches:
             rows = []
             for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                text, best, seen = normalised(raw), {}, defaultdict(int)
+                text, best, starts = normalised(raw), {}, defaultdict(set)
                 for end, (length, uses) in finder.iter(text):
                     for nr, offset in uses:
-                        start = end + 1 - length - offset
-                        if start < seen[nr] or best.get(nr, (1,))[0] == 0:
-                            continue
-                        item, k = items[nr][1], budgets[nr]
-                        low = max(0, start - k)
-                        distance, stop = best_match(item, text[low:start + len(item) + k])
-                        seen[nr] = start + 1
-                        if distance <= k and distance < best.get(nr, (k + 1,))[0]:
-                            best[nr] = (distance, low + stop)
+                        if budgets[nr]:
+                            starts[nr].add(end + 1 - length - offset)
+                        else:    # the piece is the whole item
+                            best.setdefault(nr, (0, end + 1))
+                for nr, places in starts.items():
+                    match = find_item(items[nr][1], budgets[nr], text, places)
+                    if match:
+                        best[nr] = match
                 rows += [(doc_id, nr, distance, stop) for nr, (distance, stop) in best.items()]
             columns = list(zip(*rows)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(

@@ -257,6 +257,29 @@ def test_leaks_with_edits(spark, nothing):
     assert decontamination.benchmark_leaks(nothing, items).count() == 0
 
 
+def test_leaks_equal_a_plain_search_of_whole_texts(spark):
+    # Made-up items that repeat a phrase, and documents that hold edited copies and false starts.
+    rng = random.Random(9)
+    items, texts = [], []
+    for i in range(80):
+        phrase, rest = prose(300 + i, 5), prose(500 + i, rng.randint(4, 14))
+        item = decontamination.normalised(f"{phrase} {rest} {phrase} {prose(700 + i, 3)} {phrase}")
+        copy = list(item)
+        for _ in range(rng.randint(0, len(item) // 20 + 1)):
+            copy[rng.randrange(len(copy))] = rng.choice(("", "q", "qq"))
+        items.append((i, item))
+        texts.append((i, f"{phrase} {phrase} {prose(900 + i, 4)} {''.join(copy)} {phrase} {rest}"))
+    want = set()
+    for doc_id, text in texts:
+        for item_id, item in items:
+            distance, end = decontamination.best_match(item, decontamination.normalised(text))
+            if distance <= int(len(item) * decontamination.ERROR_RATE):
+                want.add((doc_id, item_id, distance, end))
+    found = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                                            spark.createDataFrame(items, "item_id long, text string"))
+    assert len(want) > 40 and {tuple(r) for r in found.collect()} == want
+
+
 def test_best_match_equals_dynamic_programming():
     rng = random.Random(4)
     for _ in range(60):
