@@ -11,7 +11,7 @@ still missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markbook.llm.storage import documents
@@ -51,10 +51,10 @@ def mix_sources(docs: DataFrame, total_share: float = 1.5, max_epochs: float = 2
                 keep: tuple[str, ...] | None = None) -> DataFrame:
     """Decide how often each document enters the mix.
 
-    Returns every input row with the columns ``keep`` (all by default) plus a
-    struct ``mix``: size (words),
-    source_size, target (its source's), copies (whole repetitions) and
-    extra_words (of one more, partial repetition). A null text has no words, a
+    Returns two structs for every input row, so that no names clash: ``row``, its
+    columns ``keep`` (all by default), and ``mix``: size (words), source_size,
+    target (its source's), copies (whole repetitions) and extra_words (of one
+    more, partial repetition). A null text has no words, a
     null source is a source of its own, and empty documents or sources get
     nothing beyond their whole copies. Repeated rows count one by one. An empty
     table gives an empty result.
@@ -81,24 +81,26 @@ def mix_sources(docs: DataFrame, total_share: float = 1.5, max_epochs: float = 2
     found = (slots.join(buckets, F.col("source").eqNullSafe(F.col("in")) & (F.col("bucket") == F.col("nr")))
              .join(targets, F.col("source").eqNullSafe(F.col("of"))))
     extra = F.greatest(F.least(F.col("missing") - F.col("ahead") - F.col("near"), F.col("size")), F.lit(0))
-    return found.select("row.*", F.struct("size", "source_size", "target", "copies", extra.alias("extra_words")).alias("mix"))
+    return found.select("row", F.struct("size", "source_size", "target", "copies", extra.alias("extra_words")).alias("mix"))
 
 
 def repeated_documents(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each document's row once for every repetition, the partial one with its text cut to size."""
-    columns = [c for c in mixed.columns if c != "mix"]
+    """The mix itself: each document's row once for every repetition, the partial one with its text cut to size.
+
+    Takes what ``mix_sources`` returns and gives rows with the documents' own columns.
+    """
     whole = F.col("mix.copies") + F.when(F.col("mix.extra_words") == F.col("mix.size"), 1).otherwise(0)
     whole = F.when(F.col("mix.size") > 0, whole).otherwise(F.greatest(F.col("mix.copies"), F.lit(1)))
     part = (F.col("mix.extra_words") > 0) & (F.col("mix.extra_words") < F.col("mix.size"))
     turns = F.filter(F.sequence(F.lit(0), whole), lambda i: (i > 0) | part)
-    words = F.slice(F.regexp_extract_all("text", F.lit(rf"\s*{WORD}"), 0), 1, F.col("mix.extra_words").cast("int"))
-    text: Column = F.when(F.col("turn") == 0, F.array_join(words, "")).otherwise(F.col("text"))
-    return mixed.select("*", F.explode(turns).alias("turn")).select(
-        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in columns])
+    words = F.slice(F.regexp_extract_all("row.text", F.lit(rf"\s*{WORD}"), 0), 1, F.col("mix.extra_words").cast("int"))
+    text = F.when(F.col("turn") == 0, F.array_join(words, "")).otherwise(F.col("row.text"))
+    return mixed.select("row", "mix", F.explode(turns).alias("turn")).select(
+        *[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in mixed.schema["row"].dataType.names])
 
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
     """How many words of each document enter a mix of 150% of the corpus with each source read at most twice."""
     mixed = mix_sources(documents(spark, path), keep=("doc_id",))
     taken = F.col("mix.copies") * F.col("mix.size") + F.col("mix.extra_words")
-    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))
+    return mixed.select("row.doc_id", "mix.size", "mix.source_size", "mix.target", taken.alias("taken"))

@@ -298,7 +298,7 @@ def test_mixing_meets_targets(spark, docs, nothing):
     rows = [(i, prose(i, 5 + i % 40), "abc"[i % 3] if i % 10 else None) for i in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     mixed = source_mixing.mix_sources(table)
-    got = [(r["source"], r["mix"]) for r in mixed.collect()]
+    got = [(r["row"]["source"], r["mix"]) for r in mixed.collect()]
     total = sum(m["size"] for _, m in got)
     targets = {s: (m["target"], m["source_size"]) for s, m in got}
     assert sum(t for t, _ in targets.values()) == pytest.approx(1.5 * total)
@@ -307,7 +307,9 @@ def test_mixing_meets_targets(spark, docs, nothing):
         assert abs(taken - target) <= 1 and target <= 2 * size + 1e-6
     words = sum(len(re.findall(r"\S+", r["text"])) for r in source_mixing.repeated_documents(mixed).collect())
     assert abs(words - 1.5 * total) <= len(targets)
-    assert source_mixing.repeated_documents(source_mixing.mix_sources(docs)).columns == docs.columns
+    odd = docs.selectExpr("*", "1 as mix", "'t' as turn", "2 as row", "3 as bucket", "4 as target")
+    again = source_mixing.repeated_documents(source_mixing.mix_sources(odd))
+    assert again.columns == odd.columns and {(r["mix"], r["turn"], r["row"]) for r in again.collect()} == {(1, "t", 2)}
     assert source_mixing.mix_sources(nothing).count() == 0
 
 
