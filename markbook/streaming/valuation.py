@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markbook.functions.ordered import Buckets
+from markbook.functions.ordered import plan_buckets
 from markbook.operators import book, gate, portfolio, prices, valuation
 from markbook.operators.upsert import last_per_key
 from markbook.schemas import (DELETE_EVENTS, LOAD_MESSAGES, PORTFOLIO_OPENINGS, POSITION_EVENTS,
@@ -46,7 +46,6 @@ EVENT_SCHEMAS = {
 STATE_TABLES = ("tasks", "last_ticks", "last_deletes", "live_versions", "last_changes",
                 "prices", "positions", "portfolios")
 OUTPUTS = ("passed_ticks", "accepted_ticks", "book_changes", "changes", "running")
-SINGLE = Buckets(None)
 
 
 def read_table_stream(spark: SparkSession, path: str, name: str, schema,
@@ -134,6 +133,11 @@ class StateStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.output_path(table)))
 
+    def read_batch(self, spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+        """What one batch wrote to an output; no rows if it wrote none."""
+        rows = spark.read.schema(StructType([*schema.fields]).add("batch_id", "long")).parquet(self.output_path(table))
+        return rows.filter(F.col("batch_id") == batch_id).drop("batch_id")
+
     def read_output(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(self.output_path(table)).drop("batch_id")
 
@@ -147,39 +151,42 @@ def apply_batch(spark: SparkSession, batch: DataFrame, store: StateStore, batch_
     openings = _events(batch, "portfolio_openings")
     messages = decode_load_messages(_events(batch, "load_messages"))
 
-    empty = _empty_state(spark)
+    empty = empty_state(spark)
     st = {t: store.read_state(spark, t, prev, empty[t].schema) for t in STATE_TABLES}
 
+    # Cut by this batch's events, which are what a hot security or entity has many of.
+    buckets = plan_buckets([ticks, positions, deletes, messages])
+
     # Load gate: the last message of every task stands for the history.
     all_messages = st["tasks"].unionByName(messages.select(*st["tasks"].columns))
-    closures = gate.gate_closures(all_messages, SINGLE)
-    passed = gate.shed_ticks(ticks, closures, SINGLE)
+    closures = gate.gate_closures(all_messages, buckets)
+    passed = gate.shed_ticks(ticks, closures, buckets)
 
     # Staleness: the last accepted tick of a security is the newest passed one.
     carried = st["last_ticks"].withColumn("_new", F.lit(False))
-    seen_ticks = prices.mark_stale(carried.unionByName(passed.withColumn("_new", F.lit(True))), SINGLE)
+    seen_ticks = prices.mark_stale(carried.unionByName(passed.withColumn("_new", F.lit(True))), buckets)
     accepted = seen_ticks.filter("_new AND NOT stale").drop("_new", "stale")
     accepted_all = seen_ticks.filter("NOT stale").drop("_new", "stale")
 
     # Book: cutoffs from each entity's last delete, versions continue the live ones.
     cut_deletes = st["last_deletes"].unionByName(deletes)
-    flagged = book.flag_late_positions(positions, cut_deletes, SINGLE)
+    flagged = book.flag_late_positions(positions, cut_deletes, buckets)
     new_versions = book.accepted_positions(flagged).select(*book.VERSION_COLUMNS)
-    versions = book.position_versions(st["live_versions"].unionByName(new_versions), SINGLE)
-    cascade = book.cascade_deletes(versions, deletes, SINGLE).persist()
+    versions = book.position_versions(st["live_versions"].unionByName(new_versions), buckets)
+    cascade = book.cascade_deletes(versions, deletes, buckets).persist()
     tombstones = book.retire_positions(versions, cascade)
 
     # Valuation over the carried and new versions, priced from carried and new ticks.
     fresh = versions.join(new_versions.select("seq"), "seq", "left_semi")
-    priced = valuation.price_positions_asof(fresh, accepted_all, SINGLE)
+    priced = valuation.price_positions_asof(fresh, accepted_all, buckets)
     lifetimes = valuation.version_lifetimes(versions, cascade)
-    reprices = valuation.reprice_on_tick(accepted, lifetimes, SINGLE)
+    reprices = valuation.reprice_on_tick(accepted, lifetimes, buckets)
     changes = valuation.changelog(priced, reprices, tombstones).persist()
 
     # Running totals continue from each live key's last contribution.
     carried_changes = st["last_changes"]
-    valued = portfolio.with_prior_values(carried_changes.unionByName(changes), SINGLE)
-    running = portfolio.portfolio_running_totals(valued, SINGLE)
+    valued = portfolio.with_prior_values(carried_changes.unionByName(changes), buckets)
+    running = portfolio.portfolio_running_totals(valued, buckets)
     running_new = running.join(changes.select("legal_entity_id", "seq").distinct(),
                                ["legal_entity_id", "seq"], "left_semi")
 
@@ -246,7 +253,8 @@ def _merge_portfolios(table: DataFrame, running: DataFrame, openings: DataFrame)
                          "totals_seq")
 
 
-def _empty_state(spark: SparkSession) -> dict[str, DataFrame]:
+def empty_state(spark: SparkSession) -> dict[str, DataFrame]:
+    """Every state table as it is before the first batch."""
     schemas = {
         "tasks": "seq bigint, event_time timestamp_ntz, task_name string, back_pressured boolean, pct double",
         "last_ticks": "seq bigint, event_time timestamp_ntz, sec_id int, ric string, price double, ccy string",
@@ -310,5 +318,5 @@ def last_batch(store: StateStore, spark: SparkSession) -> int:
 
 def final_table(spark: SparkSession, store: StateStore, table: str) -> DataFrame:
     """A served table as of the last committed batch."""
-    empty = _empty_state(spark)[table]
+    empty = empty_state(spark)[table]
     return store.read_state(spark, table, last_batch(store, spark), empty.schema)
