@@ -89,13 +89,38 @@ def test_toxicity_uses_marked_words(spark, docs, nothing):
 
 
 def test_nearest_examples_are_exact():
-    rows = [(i, " ".join(f"mark{(i * 7 + k) % 9}" for k in range(i % 5 + 1)), int(i % 2 == 0)) for i in range(300)]
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"mark{(i * 7 + k) % 9}" for k in range(i % 5 + 1)) + " " + prose(i % 50, rng.randint(0, 40)),
+             int(i % 2 == 0)) for i in range(600)]
     rows += [(1000 + i, f"plain{i}", 0) for i in range(900)]
     index = toxicity.build_index(rows)
-    at, weight = index.vector(toxicity.word_counts("mark1 mark2 mark3"), {})
-    every = (weight @ index.weights[at].reshape(len(at), -1))
-    want = sorted(((-round(float(x), 9), i) for i, x in enumerate(every) if x > 0))[:15]
-    assert [(-s, i) for s, i in index.nearest(at, weight)] == [(s, i) for s, i in want]
+    texts = {i: text for i, text, _ in rows}
+
+    def weights(text):
+        return dict(zip(*(x.tolist() for x in index.vector(toxicity.word_counts(text), {}))))
+
+    every = [weights(texts[i]) for i in index.ids.tolist()]
+    for asked in ("mark1 mark2 mark3", "plain5", "mark4 " + prose(900, 60), prose(901, 200), "plain7 " + prose(902, 5)):
+        query = weights(asked)
+        cosines = [sum(w * example.get(t, 0.0) for t, w in query.items()) for example in every]
+        want = sorted((-round(x, 9), i) for i, x in enumerate(cosines) if x > 0)[:15]
+        got = index.nearest(*index.vector(toxicity.word_counts(asked), {}))
+        assert len(got) == len(want) and got[0][0] > 0
+        assert [s for s, _ in got] == pytest.approx([-s for s, _ in want], abs=3e-9)
+        assert all(abs(cosines[i] - s) < 3e-9 for s, i in got)
+    assert index.nearest(*index.vector(toxicity.word_counts("unheard"), {})) == []
+
+
+def test_every_text_that_shares_a_word_has_evidence(spark):
+    # Made-up texts and labels.
+    rows = [(i, prose(i, 30) + (" grumbo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    rows += [(300, "twice", 0), (301, "twice", 1), (None, "lost", 1)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    test = spark.createDataFrame([(1, prose(900, 8)), (2, "unheard words"), (3, ""), (4, "twice")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in toxicity.score_toxicity(test, examples).collect()}
+    assert len(found[1]["evidence"]) == toxicity.NEIGHBOURS and found[1]["score"] < 0.5
+    assert found[2]["evidence"] == found[3]["evidence"] == [] and found[2]["score"] == found[3]["score"] < 0.5
+    assert found[4]["evidence"] == [300]
 
 
 def test_line_dedup_keeps_one_copy(spark, docs, rows, nothing):
