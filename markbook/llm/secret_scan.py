@@ -81,20 +81,14 @@ def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
-    """Scan every text of ``versions`` (path, text, blob) under every rule version the ledger lacks for it."""
+    """Scan every text of ``versions`` (text, blob) under every rule version the ledger lacks for it."""
     spark = versions.sparkSession
     names = [rule.name for rule in rules]
     known = _read_ledger(spark, ledger).filter(F.col("rule").isin(names)).groupBy("blob").agg(
         F.collect_set("rule").alias("known"))
-    # One path stands for each text: the others, and texts that are fully known, need no scan.
-    first = versions.groupBy("blob").agg(F.min("path").alias("first"))
-    skip = stored(versions.select("path", "blob").join(first, "blob").join(known, "blob", "left")
-                  .filter(~F.col("path").eqNullSafe(F.col("first")) | (F.size("known") == len(names)))
-                  .select("path", "blob").distinct(), "scanned-versions")
-    part = stored(known.filter(F.size("known") < len(names)), "partly-known")
-    todo = versions.alias("v").join(
-        skip.alias("s"), F.col("v.path").eqNullSafe(F.col("s.path")) & (F.col("v.blob") == F.col("s.blob")),
-        "left_anti").join(part, "blob", "left")
+    # Copies collapse within each task before the shuffle, so a text met everywhere makes no task large.
+    todo = (versions.groupBy("blob").agg(F.any_value("text").alias("text")).join(known, "blob", "left")
+            .filter(F.coalesce(F.size("known"), F.lit(0)) < len(names)))
     known_rules = F.coalesce("known", F.array().cast("array<string>"))
     findings = F.array(*[
         F.when(~F.array_contains(known_rules, rule.name),

@@ -78,6 +78,20 @@ def test_secrets_and_ledger(spark, nothing):
     assert secret_scan.scan_secrets(nothing, ledger).count() == 0
 
 
+def test_only_unseen_texts_and_rules_are_scanned(spark):
+    # Made-up keys.
+    ledger = tempfile.mkdtemp(prefix="ledger-") + "/rows"
+    old, new = "AKIA" + "C" * 12, "AKIA" + "D" * 12 + " " + "0f" * 16
+    access, hexes = secret_scan.ACCESS, secret_scan.HEX
+    secret_scan.scan_secrets(spark.createDataFrame([(1, old), (2, old)], "doc_id long, text string"), ledger, (access,))
+    table = spark.createDataFrame([(1, old), (2, new), (3, new)], "doc_id long, text string")
+    found = {r["doc_id"]: [s["kind"] for s in r["findings"] or []]
+             for r in secret_scan.scan_secrets(table, ledger, (access, hexes)).collect()}
+    assert found == {1: ["access"], 2: ["access", "hex"], 3: ["access", "hex"]}
+    rows = sorted((r["blob"], r["rule"]) for r in spark.read.parquet(ledger).collect())
+    assert len(rows) == len(set(rows)) == 4
+
+
 def test_toxicity_uses_marked_words(spark, docs, nothing):
     rows = [(i, prose(i, 60) + (" grumbo" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
