@@ -1,10 +1,15 @@
-"""Risk operators: what the live book could lose, and what wrong conversion rates cost."""
+"""Risk operators: what the live book could lose, and what wrong conversion rates and price spikes cost."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from markbook.functions.ordered import Buckets, scan
+
+SPIKE_FACTOR = 2.0
+SPIKES_PER_BLOCK = 32
+
 
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """Each security's price at the end of every day it ticked: the newest tick's, of equal times the first to arrive.
@@ -82,3 +87,54 @@ def correct_fx_conversion(live: DataFrame, prices: DataFrame, rates: DataFrame)
         total((F.col("price") * F.col("right")) * F.col("quantity")).alias("corrected_value"),
         total(F.when(mismatch, error).otherwise(0.0)).alias("mismatch_error"),
         total(F.when(mismatch, 0.0).otherwise(error)).alias("stale_error"))
+
+
+def price_spikes(accepted_ticks: DataFrame, buckets: Buckets, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """Ticks whose price is more than ``factor`` times, or less than that part of, both prices around it.
+
+    ``next_seq`` is the tick that puts the price right. A security's first and last tick are no spikes.
+    """
+    after = scan(accepted_ticks.withColumn("_tick", F.struct("seq", "price")), ["sec_id"], "seq",
+                 [("_next", "_tick", "last")], buckets, reverse=True)
+    both = scan(after, ["sec_id"], "seq", [("previous_price", "price", "last")], buckets)
+    high, low = F.greatest("previous_price", "_next.price"), F.least("previous_price", "_next.price")
+    spike = (F.col("price") > F.lit(factor) * high) | (F.lit(factor) * F.col("price") < low)
+    return both.filter(F.col("previous_price").isNotNull() & F.col("_next").isNotNull() & spike).select(
+        "seq", "sec_id", "event_time", "price", "previous_price", F.col("_next.price").alias("next_price"),
+        F.col("_next.seq").alias("next_seq"))
+
+
+def price_spike_damage(spikes: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+    """How far each spike misvalued the book: the positions held at it and those that arrived while it applied.
+
+    A security's spikes follow each other without overlap, so a version meets a run
+    of them: from the first that wasn't over when it arrived to the last that began
+    before it ended. Spikes are numbered and cut into blocks, and a version meets only
+    the blocks of its run, so the compared pairs grow with the valuations counted.
+    """
+    one = F.lit(1).cast("long")
+    version = F.struct("seq", "legal_entity_id", "quantity", "fx")
+    events = (spikes.select("sec_id", "seq", F.col("seq").alias("spike"), one.alias("_begun"))
+              .unionByName(spikes.select("sec_id", F.col("next_seq").alias("seq"), one.alias("_over")), allowMissingColumns=True)
+              .unionByName(lifetimes.select("sec_id", version.alias("version"), F.explode(F.array("seq", "valid_to")).alias("seq")),
+                           allowMissingColumns=True))
+    seen = scan(events, ["sec_id"], "seq", [("begun", "_begun", "sum"), ("over", "_over", "sum")], buckets)
+
+    def block(number: Column) -> Column:
+        return F.floor(number / F.lit(SPIKES_PER_BLOCK)).cast("long")
+
+    numbered = seen.filter("spike IS NOT NULL").select("sec_id", "spike", F.col("begun").alias("number"), block(F.col("begun")).alias("block"))
+    runs = seen.filter("version IS NOT NULL").groupBy("sec_id", "version").agg(
+        F.min("over").alias("first"), F.max("begun").alias("end")).filter("first < end").select(
+        "sec_id", "version.legal_entity_id", "version.fx", "version.quantity", "first", "end",
+        F.explode(F.sequence(block(F.col("first")), block(F.col("end") - 1))).alias("block"))
+    met = numbered.join(runs, ["sec_id", "block"]).filter("first <= number AND number < end").join(
+        spikes.select(F.col("seq").alias("spike"), (F.col("price") - F.col("previous_price")).alias("jump")), "spike")
+    error = (F.col("jump") * F.col("fx")) * F.col("quantity")
+    damage = met.groupBy("spike", "legal_entity_id").agg(
+        F.count("*").alias("n"), F.sum(error).alias("net"), F.sum(F.abs(error)).alias("gross")).groupBy("spike").agg(
+        F.sum("n").alias("n"), F.count("*").alias("held"), F.sum("net").alias("net"), F.sum("gross").alias("gross"))
+    none, nothing = F.lit(0).cast("long"), F.lit(0.0)
+    return spikes.join(damage, spikes["seq"] == damage["spike"], "left").select(
+        *[spikes[c] for c in spikes.columns], F.coalesce("n", none).alias("valuations"), F.coalesce("held", none).alias("entities"),
+        (F.coalesce("net", nothing) + nothing).alias("net_error"), F.coalesce("gross", nothing).alias("gross_error"))

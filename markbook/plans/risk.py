@@ -1,4 +1,4 @@
-"""Jobs over the risk in the live book: historical losses and wrong conversion rates."""
+"""Jobs over risk: historical losses, wrong conversion rates and price spikes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markbook.operators import risk
 from markbook.plans.pipeline import Pipeline
-from markbook.plans.sql import BOOK_CTES, EVENT_CTES, with_ctes
+from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
 from markbook.sources.sinks import stored_rows
 from markbook.sources.tables import read_table
 
@@ -24,6 +24,13 @@ def correct_fx_conversion(spark: SparkSession, path: str) -> DataFrame:
     return risk.correct_fx_conversion(p.live, p.latest_prices, rates)
 
 
+def price_spike_damage(spark: SparkSession, path: str) -> DataFrame:
+    """Prices that jumped away and straight back, as a feed error does, and how far each misvalued the book."""
+    p = Pipeline.load(spark, path)
+    spikes = stored_rows(risk.price_spikes(p.accepted_ticks, p.buckets), "price-spikes")
+    return risk.price_spike_damage(spikes, p.lifetimes, p.buckets)
+
+
 HISTORICAL_VALUE_AT_RISK_SQL = with_ctes(EVENT_CTES, BOOK_CTES, """
 days AS (SELECT DISTINCT CAST(event_time AS DATE) AS day FROM ticks),
 closes AS (
@@ -55,3 +62,17 @@ SELECT legal_entity_id, COUNT(*) AS positions, COUNT(*) FILTER (WHERE rate IS NU
        COALESCE(SUM((price * (fx - correct)) * quantity) FILTER (WHERE mismatch), 0.0) AS mismatch_error,
        COALESCE(SUM((price * (fx - correct)) * quantity) FILTER (WHERE NOT mismatch), 0.0) AS stale_error
 FROM held GROUP BY legal_entity_id""")
+PRICE_SPIKE_DAMAGE_SQL = with_ctes(EVENT_CTES, BOOK_CTES, VALUATION_CTES, """
+around AS (
+  SELECT *, LAG(price) OVER s AS previous_price, LEAD(price) OVER s AS next_price, LEAD(seq) OVER s AS next_seq
+  FROM accepted WINDOW s AS (PARTITION BY sec_id ORDER BY seq)),
+spikes AS (
+  SELECT * FROM around WHERE previous_price IS NOT NULL AND next_seq IS NOT NULL
+     AND (price > 2 * greatest(previous_price, next_price) OR price < least(previous_price, next_price) / 2)),
+wrong AS (
+  SELECT s.seq AS spike, c.legal_entity_id, ((s.price - previous_price) * c.fx) * c.quantity AS error
+  FROM spikes s JOIN changes c ON c.sec_id = s.sec_id AND c.seq >= s.seq AND c.seq < s.next_seq AND NOT c.is_deleted)""", select="""
+SELECT seq, sec_id, event_time, price, previous_price, next_price, next_seq, COUNT(spike) AS valuations,
+       COUNT(DISTINCT legal_entity_id) AS entities, COALESCE(SUM(error), 0.0) AS net_error,
+       COALESCE(SUM(abs(error)), 0.0) AS gross_error
+FROM spikes LEFT JOIN wrong ON spike = seq GROUP BY ALL""")

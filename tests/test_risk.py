@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from markbook.functions.ordered import Buckets
 from markbook.operators import risk
 
 DAY = dt.date(2026, 3, 2)
@@ -43,3 +46,21 @@ def test_conversion_errors_are_split_by_cause(spark):
     rates = spark.createDataFrame([("USD", 2.0), ("EUR", 3.0)], "ccy string, rate double")
     assert [tuple(r) for r in risk.correct_fx_conversion(live, prices, rates).collect()] == [
         (1, 4, 1, 115.0, 150.0, -10.0, -25.0)]
+
+
+@pytest.mark.parametrize("buckets", [Buckets(None), Buckets(4, 0)], ids=["one bucket", "many buckets"])
+def test_spikes_count_held_and_arriving_positions(spark, buckets):
+    noon = dt.datetime(2026, 3, 2, 12)
+    # Security 1 jumps to 10 and back; 3, halved exactly, is no spike; security 2 falls to 0; its last tick is none.
+    prices = [(1, 1, 3.0), (10, 1, 10.0), (20, 1, 3.0), (22, 1, 1.5), (24, 1, 3.0), (2, 2, 5.0), (4, 2, 0.0), (6, 2, 5.0), (8, 2, 50.0)]
+    ticks = spark.createDataFrame([(s, noon, i, p) for s, i, p in prices], "seq bigint, event_time timestamp_ntz, sec_id int, price double")
+    lifetimes = spark.createDataFrame([
+        (3, 1, 1, 1.0, 2.0, 12),      # held at the spike, replaced while it applies
+        (12, 1, 1, 2.0, 2.0, 99),     # arrives while it applies
+        (5, 2, 1, -1.0, 1.0, 9),      # gone before
+        (21, 3, 1, 1.0, 1.0, 99),     # comes after
+        (11, 4, 1, -1.0, 1.0, 13),    # comes and goes while it applies
+    ], "seq bigint, legal_entity_id int, sec_id int, quantity double, fx double, valid_to bigint")
+    spikes = risk.price_spikes(ticks, buckets)
+    got = sorted(tuple(r)[:2] + tuple(r)[3:] for r in risk.price_spike_damage(spikes, lifetimes, buckets).collect())
+    assert got == [(4, 2, 0.0, 5.0, 5.0, 6, 0, 0, 0.0, 0.0), (10, 1, 10.0, 3.0, 3.0, 20, 3, 2, 35.0, 49.0)]
