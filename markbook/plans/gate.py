@@ -6,16 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.operators import gate, valuation
+from markbook.functions.ordered import plan_buckets
+from markbook.operators import gate, threshold, valuation
 from markbook.plans.pipeline import Pipeline
 from markbook.plans.sql import BOOK_CTES, EVENT_CTES, VALUATION_CTES, with_ctes
 from markbook.sources.messages import decode_load_messages as decode, encode_load_metrics as encode
 from markbook.schemas import LOAD_MESSAGES
 from markbook.session import scratch_path
-from markbook.sources.sinks import publish_messages, tables_root, write_table
+from markbook.sources.sinks import publish_messages, stored_rows, tables_root, write_table
 from markbook.sources.tables import distinct_events, read_events
 from markbook.streaming.valuation import append_stream, read_table_stream
 
+SWEPT_ROWS = 200_000    # ticks that one task of the threshold sweep puts in order
+
 
 def decode_load_messages(spark: SparkSession, path: str) -> DataFrame:
     """Typed task-load rows from the control messages, read as a stream of all that have landed."""
@@ -53,6 +56,15 @@ def gate_valuation_error(spark: SparkSession, path: str) -> DataFrame:
     return valuation.gate_valuation_error(p.marked_ticks, p.lifetimes, p.closures, p.buckets)
 
 
+def sweep_gate_threshold(spark: SparkSession, path: str) -> DataFrame:
+    """What each threshold from 0 to 100 would close, shed and leave misvalued."""
+    p = Pipeline.load(spark, path)
+    flips = stored_rows(threshold.gate_flips_by_threshold(p.decoded, p.buckets), "gate-flips")
+    fine = plan_buckets([p.log.landed[0]], rows_per_bucket=SWEPT_ROWS)
+    newest = stored_rows(threshold.newest_ticks_by_level(p.log.ticks, flips, fine), "newest-by-level")
+    return threshold.sweep_gate_threshold(p.live, flips, newest)
+
+
 def encode_load_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Send decoded load metrics to the control topic as JSON values, one per message."""
     root = tables_root(spark)
@@ -107,3 +119,29 @@ SELECT p.closed_seq, p.opened_seq,
 FROM points p LEFT JOIN errors e USING (closed_seq)""")
 
 SHED_TICKS_SQL = with_ctes(EVENT_CTES, select="SELECT * FROM passed")
+
+SWEEP_GATE_THRESHOLD_SQL = with_ctes(EVENT_CTES, BOOK_CTES, """
+thresholds AS (SELECT CAST(unnest(range(101)) AS INTEGER) AS threshold),
+loads AS (
+  SELECT threshold, seq, task_name, CAST(COALESCE(starts_with(task_name, 'Price logic') AND pct > threshold, false) AS INTEGER) AS h
+  FROM msgs CROSS JOIN thresholds WHERE task_name IS NOT NULL),
+states AS (SELECT threshold, seq, SUM(d) OVER (PARTITION BY threshold ORDER BY seq) > 0 AS closed FROM (
+  SELECT threshold, seq, h - COALESCE(LAG(h) OVER (PARTITION BY threshold, task_name ORDER BY seq), 0) AS d FROM loads)),
+shut AS (SELECT threshold, COUNT(*) AS closures FROM (
+  SELECT *, LAG(closed, 1, false) OVER (PARTITION BY threshold ORDER BY seq) AS was FROM states) WHERE closed AND NOT was GROUP BY threshold),
+offered AS (
+  SELECT t.*, COALESCE(s.closed, false) AS dropped
+  FROM (SELECT * FROM ticks CROSS JOIN thresholds) t ASOF LEFT JOIN states s ON t.threshold = s.threshold AND t.seq > s.seq),
+lost AS (SELECT threshold, COUNT(*) AS shed FROM offered WHERE dropped GROUP BY threshold),
+used AS (
+  SELECT threshold, sec_id, arg_max(seq, (event_time, -seq)) AS used_seq, arg_max(price, (event_time, -seq)) AS price
+  FROM offered WHERE NOT dropped GROUP BY threshold, sec_id),
+newest AS (
+  SELECT sec_id, arg_max(seq, (event_time, -seq)) AS newest_seq, arg_max(price, (event_time, -seq)) AS price FROM ticks GROUP BY sec_id),
+wrong AS (
+  SELECT threshold, COUNT(*) AS misvalued, SUM(abs(((COALESCE(u.price, 0.0) - n.price) * l.fx) * l.quantity)) AS gross_error
+  FROM live l JOIN newest n USING (sec_id) CROSS JOIN thresholds LEFT JOIN used u USING (threshold, sec_id)
+  WHERE used_seq IS DISTINCT FROM newest_seq GROUP BY threshold)""", select="""
+SELECT threshold, COALESCE(closures, 0) AS closures, COALESCE(shed, 0) AS shed, COALESCE(misvalued, 0) AS misvalued,
+       COALESCE(gross_error, 0.0) AS gross_error
+FROM thresholds LEFT JOIN shut USING (threshold) LEFT JOIN lost USING (threshold) LEFT JOIN wrong USING (threshold)""")
