@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import canon
-from markbook.plans import gate, portfolio, prices, tables, valuation
+from markbook.plans import gate, portfolio, prices, tables, telemetry, valuation
 from markbook.sources.tables import read_events
 from markbook.streaming import jobs
 from markbook.operators.prices import window_start
@@ -140,3 +140,23 @@ def test_window_of_seven_seconds_starts_at_midnight(spark):
     row = spark.sql("SELECT TIMESTAMP_NTZ'2026-03-02 00:00:08' AS event_time").select(
         window_start("event_time", 7).cast("string").alias("w")).first()
     assert row["w"] == "2026-03-02 00:00:07"
+
+
+def land_apart(src, dest, names, files):
+    """Land tables in files that are cut at different points; ``files`` holds how many each table gets."""
+    for age, (name, count) in enumerate(zip(names, files)):
+        table = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        os.makedirs(os.path.join(dest, f"{name}.parquet"))
+        size = -(-table.num_rows // count)
+        for i in range(count):
+            f = os.path.join(dest, f"{name}.parquet", f"part-{i:05d}.parquet")
+            pq.write_table(table.slice(i * size, size), f)
+            os.utime(f, (1_700_000_000 + age, 1_700_000_000 + age))
+    return dest
+
+
+def test_telemetry_files_cut_at_different_points(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    dest = land_apart(src, tempfile.mkdtemp(prefix="landing-"), ("load_snapshots", "job_polls", "job_details"), (4, 1, 2))
+    want = canon(telemetry.telemetry_to_load_metrics(spark, src).collect())
+    assert want and canon(jobs.stream_telemetry_metrics(spark, dest).collect()) == want
