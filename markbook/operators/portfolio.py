@@ -90,10 +90,11 @@ def last_running_totals(running: DataFrame) -> DataFrame:
 
 
 def _flow(changes: DataFrame, sign) -> DataFrame:
-    expo = exposure_columns("quantity")
+    """Signed sums over a changelog whose rows stand for ``times`` changes each."""
+    expo = {m: c * F.col("times") for m, c in exposure_columns("quantity").items()}
     values = {"pnl": F.col("pnl"), **expo}
     return changes.groupBy("legal_entity_id").agg(
-        *[F.sum(sign * values[m]).alias(m) for m in MEASURES], F.count("*").alias("changes"))
+        *[F.sum(sign * values[m]).alias(m) for m in MEASURES], F.sum("times").alias("changes"))
 
 
 def portfolio_signed_flow(changes: DataFrame) -> DataFrame:

@@ -53,17 +53,19 @@ def version_lifetimes(versions: DataFrame, cascade: DataFrame) -> DataFrame:
             .withColumn("valid_to", F.coalesce("deleted_seq", "next_seq", F.lit(MAX_SEQ).cast("long"))))
 
 
-def price_timeline(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets) -> DataFrame:
+def price_timeline(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets, summed: bool = False) -> DataFrame:
     """Ticks and version ends by ``seq``, each with the security's ticks before it and the price by then.
 
-    ``version`` holds the version of an end and is null for a tick.
+    ``version`` holds the version of an end and is null for a tick. With ``summed``,
+    ``price_sum`` is the exact sum of all prices before.
     """
+    sums = [("price_sum", F.col("price").cast(WEIGHT), "sum")] if summed else []
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     whole = F.struct(F.col("seq").alias("version_seq"), *[c for c in lifetimes.columns if c not in ("seq", "sec_id")])
     ends = lifetimes.select("sec_id", whole.alias("version"), F.explode(F.array("seq", "valid_to")).alias("seq"), none.alias("_tick"))
     ticks = accepted_ticks.select("sec_id", "seq", "event_time", "price", one.alias("_tick"))
     merged = ticks.unionByName(ends, allowMissingColumns=True)
-    return scan(merged, ["sec_id"], "seq", [("ticks_before", "_tick", "sum"), ("price_before", "price", "last")],
+    return scan(merged, ["sec_id"], "seq", [("ticks_before", "_tick", "sum"), ("price_before", "price", "last"), *sums],
                 buckets).drop("_tick")
 
 
@@ -132,6 +134,29 @@ def explained_changelog(timeline: DataFrame) -> DataFrame:
     return arrivals.unionByName(moves).unionByName(tombstones).select(*CHANGELOG_COLUMNS, *PRIOR_COLUMNS)
 
 
+def summed_changelog(timeline: DataFrame) -> DataFrame:
+    """The position changelog with one row for all live changes of a version and one for its tombstone.
+
+    A row stands for ``times`` changes with the summed ``pnl``. A version is repriced at
+    every tick of its life, so its reprices add up to its size times the sum of those
+    prices, the difference of ``price_sum`` between its ends. The rows grow with the
+    versions, not with versions times ticks.
+    """
+    ends = timeline.filter("version IS NOT NULL")
+    lives = ends.groupBy("sec_id", F.col("version.version_seq").alias("version_seq")).agg(
+        F.first("version").alias("v"), (F.max("ticks_before") - F.min("ticks_before")).alias("ticks"),
+        F.min_by("price_before", "seq").alias("start_price"),
+        (F.max_by("price_sum", "seq") - F.min_by("price_sum", "seq")).cast("double").alias("prices"))
+    whole = lives.select("sec_id", "v.*", "ticks", "start_price", "prices")
+    live = whole.select(
+        "legal_entity_id", "sec_id", "quantity", F.lit(False).alias("is_deleted"), (F.col("ticks") + 1).alias("times"),
+        (market_value("start_price", "fx", "quantity") + market_value("prices", "fx", "quantity")).alias("pnl"))
+    dead = whole.filter("deleted_seq IS NOT NULL").select(
+        "legal_entity_id", "sec_id", "quantity", F.lit(True).alias("is_deleted"), F.lit(1).cast("long").alias("times"),
+        F.lit(0.0).alias("pnl"))
+    return live.unionByName(dead)
+
+
 def changelog(priced_versions: DataFrame, reprices: DataFrame, tombstones: DataFrame) -> DataFrame:
     """The position changelog: arrivals, reprices and tombstones."""
     arrivals = priced_versions.withColumn("is_deleted", F.lit(False)).select(*CHANGELOG_COLUMNS)

@@ -170,6 +170,12 @@ class Pipeline:
         """The position changelog (arrivals, reprices, tombstones)."""
         return self._store(self.explained_changes.select(*valuation.CHANGELOG_COLUMNS), "changes")
 
+    @cached_property
+    def summed_changes(self) -> DataFrame:
+        """The changelog summed per version, for totals that need no single change."""
+        return valuation.summed_changelog(
+            valuation.price_timeline(self.accepted_ticks, self.lifetimes, self.buckets, summed=True))
+
     @cached_property
     def position_values(self) -> DataFrame:
         return valuation.current_position_values(self.live, self.latest_prices)

@@ -46,3 +46,18 @@ def test_fanout_counts_live_versions(log, frames):
     want = sorted((t[0], sum(t[1] == v[2] and v[0] < t[0] < v[6] for v in versions)) for t in ticks)
     got = valuation.tick_fanout(*frames).select("seq", "positions").collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_summed_changelog_has_one_row_per_version(log, frames):
+    """Its sums are those of every single change, and its rows don't grow with the ticks."""
+    ticks, versions = log
+    accepted, lifetimes, buckets = frames
+    dead = lifetimes.selectExpr("*", "IF(legal_entity_id % 2 = 0, valid_to, NULL) AS deleted_seq")
+    got = valuation.summed_changelog(valuation.price_timeline(accepted, dead, buckets, summed=True)).collect()
+    want = []
+    for v in versions:
+        before = max((t[0] for t in ticks if t[1] == v[2] and t[0] < v[0]), default=0)
+        lived = [t[3] for t in ticks if t[1] == v[2] and v[0] < t[0] < v[6]]
+        want.append((v[1], False, 1 + len(lived), 2 * (before + sum(lived))))
+        want += [(v[1], True, 1, 0.0)] if v[1] % 2 == 0 else []
+    assert sorted((r["legal_entity_id"], r["is_deleted"], r["times"], r["pnl"]) for r in got) == sorted(want)
