@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from conftest import canon
 from markbook.plans import gate, portfolio, prices, tables, telemetry, valuation
+from markbook.plans.pipeline import Pipeline
 from markbook.sources.tables import read_events
 from markbook.streaming import jobs
 from markbook.operators.prices import window_start
 from markbook.streaming.gate import gate_stream
-from markbook.streaming.valuation import append_stream, final_table, run_valuation_stream, tagged_event_stream
+from markbook.streaming.valuation import append_stream, final_table, last_batch, run_valuation_stream, tagged_event_stream
 
 EVENTS = ("price_ticks", "position_events", "delete_events", "portfolio_openings", "load_messages")
 
@@ -160,3 +161,25 @@ def test_telemetry_files_cut_at_different_points(spark, data_dir):
     dest = land_apart(src, tempfile.mkdtemp(prefix="landing-"), ("load_snapshots", "job_polls", "job_details"), (4, 1, 2))
     want = canon(telemetry.telemetry_to_load_metrics(spark, src).collect())
     assert want and canon(jobs.stream_telemetry_metrics(spark, dest).collect()) == want
+
+
+def test_event_files_cut_at_different_points(spark, data_dir):
+    """The price table and the book need no common cuts of what has landed."""
+    src = os.path.join(data_dir, "sf0.001")
+    dest = land_apart(src, tempfile.mkdtemp(prefix="landing-"), EVENTS, (3, 2, 1, 1, 2))
+    assert canon(jobs.stream_upsert_prices(spark, dest).collect()) == canon(prices.upsert_prices(spark, src).collect())
+    p = Pipeline.load(spark, src)
+    columns = ["seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx", "is_deleted"]
+    want = p.accepted_positions.withColumn("is_deleted", F.lit(False)).select(*columns).unionByName(p.tombstones.select(*columns))
+    assert canon(jobs.stream_position_book(spark, dest).select(*columns).collect()) == canon(want.collect())
+    assert canon(jobs.stream_load_gate(spark, dest).collect()) == canon(gate.shed_ticks(spark, src).collect())
+    assert canon(jobs.stream_tick_rate(spark, dest).collect()) == canon(prices.tick_rate(spark, src).collect())
+
+
+def test_tick_rate_merges_batches(spark, landed):
+    """Every file is a batch of its own here."""
+    src, dest = landed
+    store = jobs.run_tick_rate(spark, dest, tempfile.mkdtemp(prefix="stream-rate-"))
+    last = last_batch(store, spark)
+    rates = spark.read.parquet(store.state_path("rates", last)).select("window_start", "ticks")
+    assert last == 2 and canon(rates.collect()) == canon(prices.tick_rate(spark, src).select("window_start", "ticks").collect())
