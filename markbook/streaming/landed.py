@@ -83,7 +83,7 @@ def load_files(spark: SparkSession, batch: DataFrame, store: StateStore, batch_i
     store.write_state(ledger.unionByName(loaded), "files", batch_id)
 
 
-def run_landed_files(spark: SparkSession, path: str, root: str, files_per_trigger: int = 1) -> StateStore:
+def run_landed_files(spark: SparkSession, path: str, root: str, files_per_trigger: int | None = 1) -> StateStore:
     """Load all files of ``feed_lines`` that have landed under ``path`` since the last run with the same ``root``."""
     store = StateStore(root)
     lines = read_table_stream(spark, path, "feed_lines", INPUTS["feed_lines"], files_per_trigger)
