@@ -147,7 +147,7 @@ def explain_value_changes(changes: DataFrame) -> DataFrame:
         return (total.cast("double") + F.lit(0.0)).alias(f"{cause}_effect")
 
     return changes.groupBy("legal_entity_id", F.to_date("event_time").alias("value_date")).agg(
-        effect("price"), effect("position"), effect("delete"), F.count("*").alias("changes"))
+        effect("price"), effect("position"), effect("delete"), F.sum("times").alias("changes"))
 
 
 def exposure_by_currency_over_time(changes: DataFrame, buckets: Buckets) -> DataFrame:
@@ -204,6 +204,17 @@ def merge_if_newer(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return rows.groupBy("legal_entity_id").agg(newest.alias("r")).select("legal_entity_id", *[f"r.{c}" for c in values])
 
 
+def closing_moments(changes: DataFrame) -> DataFrame:
+    """The last change of each entity on every day of event time (legal_entity_id, seq)."""
+    return changes.groupBy("legal_entity_id", F.to_date("event_time").alias("cob_date")).agg(F.max("seq").alias("seq")).drop("cob_date")
+
+
+def newest_moments(changes: DataFrame) -> DataFrame:
+    """The change of each entity with the latest event time, the earliest arrival among equal ones (legal_entity_id, seq)."""
+    newest = F.max(F.struct(F.col("event_time"), (-F.col("seq")).alias("back")))
+    return changes.groupBy("legal_entity_id").agg(newest.alias("m")).select("legal_entity_id", (-F.col("m.back")).alias("seq"))
+
+
 def daily_close_totals(running: DataFrame) -> DataFrame:
     """Each entity's last totals on each calendar day of event time."""
     last = F.max_by(F.struct("seq", *MEASURES), "seq")

@@ -15,11 +15,14 @@ retire deleted positions, and assemble the position changelog.
   before it and what caused the change. A position's value before a tick is its
   quantity at the security's previous price, so no change has to look for the
   position's previous one in the changelog, the largest table of all.
+* :func:`condensed_changelog` is for results that need a few totals and no single
+  reprice. A version's reprices between two chosen points move its value from the
+  price at the first to the price at the second, so one row stands for all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions.expressions import exposure_columns, market_value
@@ -30,8 +33,8 @@ TICKS_PER_BLOCK = 32
 WEIGHT = "decimal(36,12)"    # exact sums of fx * quantity
 CHANGELOG_COLUMNS = ("seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
                      "price", "pnl", "is_deleted")
-# The position just before a change (null if it wasn't held), and the change's cause.
-PRIOR_COLUMNS = ("prior_pnl", "prior_quantity", "prior_ccy", "cause")
+# The position just before a change (null if it wasn't held), the change's cause, and how many changes the row stands for.
+PRIOR_COLUMNS = ("prior_pnl", "prior_quantity", "prior_ccy", "cause", "times")
 
 
 def price_positions_asof(versions: DataFrame, accepted_ticks: DataFrame, buckets: Buckets) -> DataFrame:
@@ -53,19 +56,39 @@ def version_lifetimes(versions: DataFrame, cascade: DataFrame) -> DataFrame:
             .withColumn("valid_to", F.coalesce("deleted_seq", "next_seq", F.lit(MAX_SEQ).cast("long"))))
 
 
+def with_cuts(lifetimes: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+    """Lifetimes with ``cuts``: where the version's reprices are split, just after each moment that falls into its life.
+
+    ``moments`` has ``seq`` and a key that lifetimes have too, a few rows for each
+    key. Without it nothing is split.
+    """
+    if moments is None:
+        return lifetimes.withColumn("cuts", F.array().cast("array<bigint>"))
+    key = next(c for c in moments.columns if c != "seq")
+    found = lifetimes.join(moments.groupBy(key).agg(F.collect_set(F.col("seq") + 1).alias("cuts")), key, "left")
+    lived = F.filter("cuts", lambda cut: (cut > F.col("seq")) & (cut < F.col("valid_to")))
+    return found.withColumn("cuts", F.coalesce(lived, F.array().cast("array<bigint>")))
+
+
 def price_timeline(accepted_ticks: DataFrame, lifetimes: DataFrame, buckets: Buckets, summed: bool = False) -> DataFrame:
     """Ticks and version ends by ``seq``, each with the security's ticks before it and the price by then.
 
     ``version`` holds the version of an end and is null for a tick. With ``summed``,
-    ``price_sum`` is the exact sum of all prices before.
+    ``price_sum`` is the exact sum of all prices before. Versions :func:`with_cuts` are
+    also put in at their cuts, and then ``tick_before`` is the last tick before.
     """
     sums = [("price_sum", F.col("price").cast(WEIGHT), "sum")] if summed else []
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    whole = F.struct(F.col("seq").alias("version_seq"), *[c for c in lifetimes.columns if c not in ("seq", "sec_id")])
-    ends = lifetimes.select("sec_id", whole.alias("version"), F.explode(F.array("seq", "valid_to")).alias("seq"), none.alias("_tick"))
+    points = F.array("seq", "valid_to")
+    if "cuts" in lifetimes.columns:
+        points = F.concat(points, "cuts")
+        sums.append(("tick_before", F.when(F.col("_tick") == 1, F.struct("seq", "event_time")), "last"))
+    whole = F.struct(F.col("seq").alias("version_seq"), *[c for c in lifetimes.columns if c not in ("seq", "sec_id", "cuts")])
+    ends = lifetimes.select("sec_id", whole.alias("version"), F.explode(points).alias("seq"), none.alias("_tick"))
     ticks = accepted_ticks.select("sec_id", "seq", "event_time", "price", one.alias("_tick"))
     merged = ticks.unionByName(ends, allowMissingColumns=True)
-    return scan(merged, ["sec_id"], "seq", [("ticks_before", "_tick", "sum"), ("price_before", "price", "last"), *sums],
+    # A cut may share its seq with the next tick; it comes first.
+    return scan(merged, ["sec_id"], ["seq", "_tick"], [("ticks_before", "_tick", "sum"), ("price_before", "price", "last"), *sums],
                 buckets).drop("_tick")
 
 
@@ -115,25 +138,59 @@ def explained_changelog(timeline: DataFrame) -> DataFrame:
     ``timeline`` is built from :func:`with_replaced` lifetimes.
     """
     spans = version_spans(timeline)
+    return _explained(spans, repriced(timeline, spans).withColumn("times", F.lit(1).cast("long")))
+
+
+def condensed_changelog(points: DataFrame) -> DataFrame:
+    """The explained changelog with one row for all reprices of a version between two of its cuts.
+
+    ``points`` are the version rows of a timeline whose lifetimes have cuts. A row takes
+    the place of its last reprice and stands for ``times`` of them, so sums over
+    the rows up to a cut equal those over all changes up to it. The rows grow with
+    versions and cuts, not with versions times ticks. ``cause`` needs a cut after a
+    security's first tick, since the first price is no price move.
+    """
+    life = Window.partitionBy("sec_id", "version.version_seq").orderBy("seq")
+    runs = points.select("sec_id", "version", "tick_before", F.col("price_before").alias("price"),
+                         F.lag("price_before").over(life).alias("price_before"),
+                         (F.col("ticks_before") - F.lag("ticks_before").over(life)).alias("times")).filter("times > 0")
+    moves = runs.select("tick_before.*", "sec_id", *[f"version.{c}" for c in ("legal_entity_id", "quantity", "ccy", "fx")],
+                        "price", market_value("price", "version.fx", "version.quantity").alias("pnl"), "price_before", "times")
+    return _explained(version_spans(points), moves)
+
+
+def _explained(spans: DataFrame, reprices: DataFrame) -> DataFrame:
+    """Arrivals, reprices and tombstones, each with the position before it."""
+    once = F.lit(1).cast("long").alias("times")
     arrivals = spans.select(
         F.col("version_seq").alias("seq"), "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx",
         F.col("start_price").alias("price"), market_value("start_price", "fx", "quantity").alias("pnl"),
         F.lit(False).alias("is_deleted"),
         F.when(F.col("replaced").isNotNull(), market_value("start_price", "replaced.fx", "replaced.quantity")).alias("prior_pnl"),
-        F.col("replaced.quantity").alias("prior_quantity"), F.col("replaced.ccy").alias("prior_ccy"), F.lit("position").alias("cause"))
-    moves = repriced(timeline, spans).select(
+        F.col("replaced.quantity").alias("prior_quantity"), F.col("replaced.ccy").alias("prior_ccy"), F.lit("position").alias("cause"), once)
+    moves = reprices.select(
         "seq", "legal_entity_id", "sec_id", "event_time", "quantity", "ccy", "fx", "price", "pnl",
         F.lit(False).alias("is_deleted"), market_value("price_before", "fx", "quantity").alias("prior_pnl"),
         F.col("quantity").alias("prior_quantity"), F.col("ccy").alias("prior_ccy"),
-        F.when(F.col("price_before").isNull(), F.lit("position")).otherwise(F.lit("price")).alias("cause"))
+        F.when(F.col("price_before").isNull(), F.lit("position")).otherwise(F.lit("price")).alias("cause"), "times")
     tombstones = spans.filter("deleted_seq IS NOT NULL").select(
         F.col("deleted_seq").alias("seq"), "legal_entity_id", "sec_id", F.col("delete_time").alias("event_time"),
         "quantity", "ccy", "fx", F.lit(None).cast("double").alias("price"), F.lit(0.0).alias("pnl"),
         F.lit(True).alias("is_deleted"), market_value("end_price", "fx", "quantity").alias("prior_pnl"),
-        F.col("quantity").alias("prior_quantity"), F.col("ccy").alias("prior_ccy"), F.lit("delete").alias("cause"))
+        F.col("quantity").alias("prior_quantity"), F.col("ccy").alias("prior_ccy"), F.lit("delete").alias("cause"), once)
     return arrivals.unionByName(moves).unionByName(tombstones).select(*CHANGELOG_COLUMNS, *PRIOR_COLUMNS)
 
 
+def ends_of_days(accepted_ticks: DataFrame) -> DataFrame:
+    """Each security's first tick and its last on every day of event time.
+
+    Accepted ticks rise in event time, so the ticks between two of these belong to one day.
+    """
+    days = accepted_ticks.groupBy("sec_id", F.to_date("event_time")).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    return days.groupBy("sec_id").agg(F.array_append(F.collect_list("last"), F.min("first")).alias("seqs")).select(
+        "sec_id", F.explode("seqs").alias("seq"))
+
+
 def summed_changelog(timeline: DataFrame) -> DataFrame:
     """The position changelog with one row for all live changes of a version and one for its tombstone.
 

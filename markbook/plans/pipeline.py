@@ -170,6 +170,23 @@ class Pipeline:
         """The position changelog (arrivals, reprices, tombstones)."""
         return self._store(self.explained_changes.select(*valuation.CHANGELOG_COLUMNS), "changes")
 
+    def condensed_changes(self, moments: DataFrame | None = None) -> DataFrame:
+        """The explained changelog without its single reprices: sums up to each of the ``moments`` stay what they are."""
+        lifetimes = valuation.with_cuts(valuation.with_replaced(self.lifetimes, self.buckets), moments)
+        points = valuation.price_timeline(self.valuing_ticks, lifetimes, self.buckets).filter("version IS NOT NULL")
+        return valuation.condensed_changelog(self._store(
+            points.select("sec_id", "seq", "version", "ticks_before", "price_before", "tick_before"), "version-points"))
+
+    @cached_property
+    def changes_by_day(self) -> DataFrame:
+        """The explained changelog with a version's reprices of one day and cause in one row."""
+        return self.condensed_changes(valuation.ends_of_days(self.valuing_ticks))
+
+    @cached_property
+    def changes_by_close(self) -> DataFrame:
+        """The explained changelog, condensed between the daily closes of each entity."""
+        return self.condensed_changes(portfolio.closing_moments(self.changes_by_day))
+
     @cached_property
     def summed_changes(self) -> DataFrame:
         """The changelog summed per version, for totals that need no single change."""
@@ -206,4 +223,13 @@ class Pipeline:
 
     @cached_property
     def running(self) -> DataFrame:
-        return portfolio.portfolio_running_totals(self.explained_changes, self.buckets)
+        return self.running_over(self.explained_changes)
+
+    def running_over(self, changes: DataFrame) -> DataFrame:
+        """Running totals over a changelog, whole or condensed."""
+        return portfolio.portfolio_running_totals(changes, self.buckets)
+
+    @cached_property
+    def running_closes(self) -> DataFrame:
+        """Running totals that are right at each entity's daily closes."""
+        return self.running_over(self.changes_by_close)
