@@ -13,7 +13,7 @@ from markbook.plans.pipeline import Pipeline
 from markbook.schemas import INPUTS
 from markbook.sources.tables import EVENT_TABLES, EventLog
 
-JOBS = ("totals_reconciliation", "upsert_if_newer", "daily_close_totals", "exposure_by_currency_over_time")
+JOBS = ("totals_reconciliation", "upsert_if_newer", "daily_close_totals", "exposure_by_currency_over_time", "restate_daily_closes")
 
 
 @pytest.fixture(scope="module")
