@@ -19,9 +19,11 @@ from markbook.plans import gate, portfolio, prices, tables, telemetry, valuation
 from markbook.plans.pipeline import Pipeline
 from markbook.sources.tables import read_events
 from markbook.streaming import jobs
+from markbook.operators import valuation as valuation_operators
 from markbook.operators.prices import window_start
 from markbook.streaming.gate import gate_stream
-from markbook.streaming.valuation import append_stream, final_table, last_batch, run_valuation_stream, tagged_event_stream
+from markbook.streaming.valuation import (append_stream, apply_changes, apply_tables, final_table, last_batch, run_valuation_stream,
+                                          tagged_event_stream)
 
 EVENTS = ("price_ticks", "position_events", "delete_events", "portfolio_openings", "load_messages")
 
@@ -73,6 +75,30 @@ def test_stream_matches_batch_across_cuts(spark, landed):
     assert canon(got_pos.collect()) == canon(want_pos.collect())
 
 
+def test_tables_are_kept_without_single_reprices(spark, landed, monkeypatch):
+    """Across cuts and a restart; reprices are versions times ticks, far more than the events."""
+    def refuse(*_):
+        raise AssertionError("the tables need no row for every reprice")
+
+    src, dest = landed
+    root = tempfile.mkdtemp(prefix="stream-tables-")
+    monkeypatch.setattr(valuation_operators, "repriced", refuse)
+    run_valuation_stream(spark, dest, root, stop_after_batches=1, apply=apply_tables)
+    store = run_valuation_stream(spark, dest, root, apply=apply_tables)
+    for table, want in (("portfolios", portfolio.upsert_portfolios(spark, src).drop("cob_load_time")),
+                        ("positions", tables.upsert_positions(spark, src).drop("position_key")),
+                        ("prices", prices.upsert_prices(spark, src))):
+        got = final_table(spark, store, table).select(*want.columns)
+        assert canon(got.collect()) == canon(want.collect())
+
+
+def test_changelog_is_streamed_without_totals(spark, landed):
+    src, dest = landed
+    store = run_valuation_stream(spark, dest, tempfile.mkdtemp(prefix="stream-changes-"), apply=apply_changes)
+    assert os.listdir(os.path.join(store.root, "output")) == ["changes"]
+    assert canon(store.read_output(spark, "changes").collect()) == canon(valuation.valuation_replay(spark, src).collect())
+
+
 def test_stream_restart_loses_nothing(spark, landed):
     src, dest = landed
     root = tempfile.mkdtemp(prefix="stream-restart-")
