@@ -61,3 +61,13 @@ def test_summed_changelog_has_one_row_per_version(log, frames):
         want.append((v[1], False, 1 + len(lived), 2 * (before + sum(lived))))
         want += [(v[1], True, 1, 0.0)] if v[1] % 2 == 0 else []
     assert sorted((r["legal_entity_id"], r["is_deleted"], r["times"], r["pnl"]) for r in got) == sorted(want)
+
+
+def test_a_long_life_meets_few_blocks(spark):
+    """Made-up version that lives for 100,000 ticks of its security, numbers 10 to 100,009."""
+    spans = spark.createDataFrame([(1, 1, 1, 1.0, "USD", 1.0, 10, 100_010)], "version_seq bigint, legal_entity_id int, sec_id int, "
+                                  "quantity double, ccy string, fx double, first bigint, last bigint")
+    blocks = [tuple(r["_block"]) for r in valuation.met_blocks(spans).collect()]
+    assert len(blocks) == len(set(blocks)) < 170
+    covered = [n for size, at in blocks for n in range(size * at, size * (at + 1)) if 10 <= n < 100_010]
+    assert sorted(covered) == list(range(10, 100_010))
