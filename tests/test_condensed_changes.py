@@ -8,7 +8,7 @@ import pytest
 from conftest import canon
 from markbook.functions.ordered import Buckets
 from markbook.operators import portfolio, valuation
-from markbook.plans import portfolio as jobs
+from markbook.plans import portfolio as jobs, tables, valuation as replay
 from markbook.plans.pipeline import Pipeline
 from markbook.schemas import INPUTS
 from markbook.sources.tables import EVENT_TABLES, EventLog
@@ -65,3 +65,14 @@ def test_job_builds_no_single_reprices(spark, events, tmp_path, monkeypatch, job
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     monkeypatch.setattr(valuation, "repriced", refuse)
     assert getattr(jobs, job)(spark, str(tmp_path)).count() > 0
+
+
+@pytest.mark.parametrize("job", [tables.render_positions, tables.route_outputs, replay.valuation_replay])
+def test_job_stores_no_copy_of_the_changelog(spark, events, tmp_path, monkeypatch, job):
+    """It is by far the largest stage, and one join makes it from the stored timeline."""
+    stored, store = [], Pipeline._store
+    monkeypatch.setattr(Pipeline, "_store", lambda self, df, name: stored.append(name) or store(self, df, name))
+    for name, df in events.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert job(spark, str(tmp_path)).count() > 0
+    assert "timeline" in stored and "changes" not in stored
