@@ -16,6 +16,8 @@ reuses identical exchanges inside it. These stages are stored instead:
   report. Storing it keeps those plans shallow; without it, the lifting joins
   appear several times in one plan, and PySpark 4.1 was seen to reuse an
   exchange between copies that are not equivalent, dropping rows;
+* the decoded load messages and the gate's closures, which every scan along the
+  arrival order and every test of the ticks would otherwise compute again;
 * the position versions, the accepted ticks and their common timeline, which
   valuation reads several times.
 
@@ -37,7 +39,7 @@ from markbook.functions.ordered import Buckets, plan_buckets
 from markbook.operators import book, gate, portfolio, prices, upsert, valuation
 from markbook.session import scratch_path
 from markbook.sources.messages import decode_load_messages
-from markbook.sources.tables import EventLog
+from markbook.sources.tables import EventLog, distinct_events
 
 
 class Pipeline:
@@ -73,20 +75,26 @@ class Pipeline:
     # -- load gate ---------------------------------------------------------
     @cached_property
     def decoded(self) -> DataFrame:
-        return decode_load_messages(self.log.messages)
+        return self._store(decode_load_messages(self.log.messages), "task-load")
 
     @cached_property
     def closures(self) -> DataFrame:
-        return gate.gate_closures(self.decoded, self.buckets)
+        return self._store(gate.gate_closures(self.decoded, self.buckets), "closures")
 
     @cached_property
     def marked_ticks(self) -> DataFrame:
         """Every offered tick with ``shed``."""
         return gate.mark_shed(self.log.ticks, self.closures, self.buckets)
 
+    @cached_property
+    def passed_as_landed(self) -> DataFrame:
+        """The ticks that pass the gate, among them those delivered twice. The gate needs no shuffle."""
+        landed = self.log.landed[0] if self.log.landed else self.log.ticks
+        return gate.shed_ticks(landed, self.closures, self.buckets)
+
     @cached_property
     def passed_ticks(self) -> DataFrame:
-        return self.marked_ticks.filter(~F.col("shed")).drop("shed")
+        return distinct_events(self.passed_as_landed) if self.log.landed else self.passed_as_landed
 
     @cached_property
     def staled_ticks(self) -> DataFrame:
@@ -95,13 +103,13 @@ class Pipeline:
 
     @cached_property
     def accepted_ticks(self) -> DataFrame:
-        return self.staled_ticks.filter(~F.col("stale")).drop("stale")
+        """From the ticks as landed: the second copy of a tick is no newer than the first, so it is stale."""
+        return prices.drop_stale_ticks(self.passed_as_landed, self.buckets)
 
     @cached_property
     def latest_prices(self) -> DataFrame:
         """From the ticks as landed: a tick delivered twice can't change the newest one."""
-        landed = self.log.landed[0] if self.log.landed else self.log.ticks
-        return prices.latest_price(gate.shed_ticks(landed, self.closures, self.buckets))
+        return prices.latest_price(self.passed_as_landed)
 
     # -- position book -----------------------------------------------------
     @cached_property
